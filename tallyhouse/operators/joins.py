@@ -1,0 +1,47 @@
+"""Lookups of large line tables against dimensions, safe for skewed keys.
+
+Dimensions that grow with the data cannot be broadcast, and one natural key
+(a large account, a popular product) may carry a third of all lines.  A
+shuffle join would send all of that key's lines to one task.  ``lookup``
+therefore splits the keys: those with many lines are joined by broadcasting
+just their few dimension rows, and the rest by an ordinary shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key with at least this many rows on the large side is joined by broadcast.
+HOT_KEY_ROWS = 1_000_000
+# Most rows a side may have to be broadcast; beyond it the join shuffles.
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` only after counting it; a larger side stays a shuffle join."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def lookup(big: DataFrame, dim: DataFrame, keys: list[str], how: str = "inner",
+           hot_rows: int = HOT_KEY_ROWS, max_broadcast: int = BROADCAST_ROWS,
+           counts: DataFrame | None = None) -> DataFrame:
+    """Equi-join ``big`` to ``dim`` on ``keys`` (``dim`` unique on them), splitting hot keys.
+
+    ``how`` is 'inner' or 'left'.  ``counts`` may supply rows per key ('_rows')
+    when the caller already has them.  The hot-key count is bounded by
+    rows(big) / hot_rows, and is checked before it is broadcast.
+    """
+    if counts is None:
+        counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.filter(F.col("_rows") >= hot_rows).select(*keys)
+    n_hot = hot.limit(max_broadcast + 1).count()
+    if n_hot == 0:
+        return big.join(dim, keys, how)
+    if n_hot > max_broadcast:
+        return big.join(dim, keys, how)
+    hot_b = F.broadcast(hot)
+    hot_dim = F.broadcast(dim.join(hot_b, keys, "left_semi"))
+    hot_part = big.join(hot_b, keys, "left_semi").join(hot_dim, keys, how)
+    cold_part = big.join(hot_b, keys, "left_anti").join(dim, keys, how)
+    return hot_part.unionByName(cold_part)
