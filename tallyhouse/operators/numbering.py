@@ -21,15 +21,15 @@ SMALL_ROWS = 200_000
 
 
 def number_rows(df: DataFrame, order_by: list, name: str, start: int = 0,
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, small_rows: int = SMALL_ROWS) -> DataFrame:
     """Add ``name`` = start + 1-based position of the row in ``order_by`` order.
 
     The ordering columns (names or sort Columns) must identify a row; ties would
     be numbered arbitrarily.
     """
     spark = df.sparkSession
-    rows = df.limit(SMALL_ROWS + 1).count()
-    if rows <= SMALL_ROWS:
+    rows = df.limit(small_rows + 1).count()
+    if rows <= small_rows:
         # Few rows: one ordered task is cheaper than a range shuffle and a checkpoint.
         w = Window.orderBy(*order_by)
         return df.select("*", (F.lit(start).cast("bigint") + F.row_number().over(w)).alias(name))

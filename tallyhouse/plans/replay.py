@@ -285,14 +285,14 @@ def run(order_feed: DataFrame, customer_feed: DataFrame, state: State, dates: Da
     # ---- dimensions ------------------------------------------------------------------------
     applied_customers = (custs.join(loaded_b, "batch_date", "left_semi")
                          .select("batch_date", "customer_id", "customer_name", "segment").distinct())
-    dim_customer = _merge_members(
-        state.dim_customer, applied_customers, "customer_id", ["customer_name", "segment"], "customer_key")
+    dim_customer = _pin(_merge_members(
+        state.dim_customer, applied_customers, "customer_id", ["customer_name", "segment"], "customer_key"))
     applied_products = (lines.join(loaded_b, "batch_date", "left_semi")
                         .select("batch_date", "product_id", "product_name", "category", "sub_category").distinct())
-    dim_product = _merge_members(
+    dim_product = _pin(_merge_members(
         state.dim_product, applied_products, "product_id", ["product_name", "category", "sub_category"],
-        "product_key")
-    dim_geography = _insert_places(state.dim_geography, lines.join(loaded_b, "batch_date", "left_semi"))
+        "product_key"))
+    dim_geography = _pin(_insert_places(state.dim_geography, lines.join(loaded_b, "batch_date", "left_semi")))
     ranges = static.join(loaded_b, "batch_date", "left_semi")
     new_days = calendar_rows(date_spine(ranges))
     dim_date = state.dim_date.unionByName(new_days.join(state.dim_date.select("date_key"), "date_key", "left_anti"))

@@ -16,14 +16,18 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Deep load plans reuse the same sub-plans many times; their text is capped, not the plans.
+    "spark.sql.maxPlanStringLength": "100000",
 }
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tallyhouse",
-                  checkpoint_dir: str | None = None, extra: dict | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or get) a session with the warehouse's recommended settings."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(RECOMMENDED_CONF)
+    conf["spark.driver.memory"] = driver_memory
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     if checkpoint_dir:
         conf["spark.checkpoint.dir"] = checkpoint_dir
