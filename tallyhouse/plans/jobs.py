@@ -19,6 +19,7 @@ from tallyhouse.plans import history as H
 from tallyhouse.plans import marts as M
 from tallyhouse.plans import profiles as P
 from tallyhouse.plans import replay
+from tallyhouse.plans import synthetic as SY
 from tallyhouse.plans.warehouse import Warehouse, backfill, batch_rerun as rerun_job, daily_load
 from tallyhouse.sources import catalog, files, jdbc
 from tallyhouse.sources.feeds import read_feeds
@@ -359,3 +360,38 @@ def jdbc_export(spark: SparkSession, folder: str, url: str | None = None) -> Dat
         name = S.scratch_folder(spark, "jdbc").rsplit("/", 1)[-1].replace("-", "_")
         url, driver = f"jdbc:derby:memory:{name};create=true", jdbc.DERBY_DRIVER
     return jdbc.roundtrip(facts, url, "FACT_SALES", "sale_key", driver=driver)
+
+
+def synthetic_order_lines(spark: SparkSession, folder: str, factor: int = 1, seed: int = 42) -> DataFrame:
+    """Stand-in order lines at ``factor`` times the feed, drawn from the feed's own members."""
+    return SY.synthetic_order_lines(read_feeds(spark, folder), factor, seed)
+
+
+WAREHOUSE_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_geography", "fact_sales")
+
+
+def rerun_idempotence_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rerun every loaded batch date, in order, over the finished warehouse and compare every table.
+
+    The rerun is planned like the backfill, as one replay from the finished
+    state, and nothing is written; facts are compared without sale_key, as multisets.
+    """
+    feeds = read_feeds(spark, folder)
+    wh = built_warehouse(spark, folder)
+    before = {t: wh.table(t) for t in WAREHOUSE_TABLES}
+    loaded = wh.load_log().filter("loaded").select("batch_date")
+    state = wh.state()
+    out = replay.run(feeds.order_feed, feeds.customer_feed, state, loaded)
+    rerun_ok = out.load_log.filter("loaded").select(F.col("batch_date").alias("_load_date"))
+    kept = before["fact_sales"].join(F.broadcast(rerun_ok), "_load_date", "left_anti")
+    after = {"dim_date": out.dim_date, "dim_customer": out.dim_customer, "dim_product": out.dim_product,
+             "dim_geography": out.dim_geography, "fact_sales": kept.unionByName(out.facts)}
+    rows = []
+    for t in WAREHOUSE_TABLES:
+        b, a = before[t], after[t]
+        if t == "fact_sales":
+            b, a = b.drop("sale_key"), a.drop("sale_key")
+        a = a.select(*b.columns)
+        diff = b.exceptAll(a).count() + a.exceptAll(b).count()
+        rows.append((t, b.count(), a.count(), diff))
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, changed_rows bigint")

@@ -106,6 +106,11 @@ def _pin(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _is_spread(df: DataFrame) -> bool:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return "RepartitionByExpression" in plan or "Repartition " in plan
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Write a table to reliable checkpoint storage, cutting its lineage."""
     return df.checkpoint(eager=True)
@@ -124,6 +129,11 @@ def run(order_feed: DataFrame, customer_feed: DataFrame, state: State, dates: Da
 
     lines = rules.order_lines(order_feed).join(dates, "batch_date", "left_semi")
     custs = rules.customer_rows(customer_feed).join(dates, "batch_date", "left_semi")
+    # An input spread by a shuffle is small; keep it instead of reshuffling it on every pass.
+    if _is_spread(order_feed):
+        lines = _pin(lines)
+    if _is_spread(customer_feed):
+        custs = _pin(custs)
 
     # ---- rules that look at one date's rows only -------------------------------------------
     od = X.lenient_date("order_date")

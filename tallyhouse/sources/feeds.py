@@ -24,5 +24,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_feeds(spark: SparkSession, folder: str) -> Feeds:
-    """Read the four inputs from a folder holding one Parquet file or folder per table."""
-    return Feeds(*(read_table(spark, folder, t) for t in FEED_TABLES))
+    """Read the four inputs from a folder holding one Parquet file or folder per table.
+
+    The two feeds are spread over the cluster's cores when they scan as too few splits.
+    """
+    tables = [read_table(spark, folder, t) for t in FEED_TABLES]
+    tables[0], tables[1] = widen(tables[0])[0], widen(tables[1])[0]
+    return Feeds(*tables)
+
+
+def widen(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Spread an input that scans as fewer splits than the cluster has cores.
+
+    A small file with one or two row groups scans in one or two tasks, and every
+    expression on it then runs on one or two cores.  Large inputs already scan
+    as many splits and are returned unchanged.  The flag says whether the input
+    was spread (a shuffle was added).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df, False
+    return df.repartition(cores), True
