@@ -13,7 +13,7 @@ TABLES = ["order_feed", "customer_feed", "prior_customer_dim", "prior_product_di
 
 
 def _norm(v):
-    if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT:
+    if v is None or v is pd.NA or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT:
         return None
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
