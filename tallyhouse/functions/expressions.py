@@ -145,3 +145,12 @@ def mean_discount(total: str | Column, n: str | Column) -> Column:
     sum is divided by the count directly.
     """
     return F.round(F.try_divide(col(total), col(n).cast("decimal(20,0)")), 4).cast(MEAN_DISCOUNT)
+
+
+def present_codes(*codes: Column) -> Column:
+    """Sorted array of the codes that are not NULL (each code given as a when(...) column).
+
+    array_except against a NULL drops the missing codes inside generated code,
+    unlike a lambda filter.
+    """
+    return F.array_sort(F.array_except(F.array(*codes), F.array(F.lit(None).cast("string"))))

@@ -56,7 +56,7 @@ def order_reason_codes() -> Column:
         F.when(X.lenient_date("order_date").isNull(), F.lit("bad_order_date")),
         F.when((ship != "") & X.lenient_date(ship).isNull(), F.lit("bad_ship_date")),
     ]
-    return F.array_sort(F.filter(F.array(*codes), lambda c: c.isNotNull()))
+    return X.present_codes(*codes)
 
 
 def order_bad_value() -> Column:

@@ -156,12 +156,12 @@ def run(order_feed: DataFrame, customer_feed: DataFrame, state: State, dates: Da
 
     static = (dates.join(order_stats, "batch_date", "left").join(cust_stats, "batch_date", "left")
               .join(product_conflicts, "batch_date", "left").join(customer_conflicts, "batch_date", "left"))
-    static_codes = F.array_sort(F.filter(F.array(
+    static_codes = X.present_codes(
         F.when(F.col("customer_conflict") == 1, F.lit("customer_conflict")),
         F.when(F.col("bad_date") == 1, F.lit("invalid_date")),
         F.when((F.col("bad_value") == 1) | (F.col("bad_customer") == 1), F.lit("invalid_value")),
         F.when(F.col("product_conflict") == 1, F.lit("product_conflict")),
-    ), lambda c: c.isNotNull()))
+    )
     static = _pin(static.select(
         "batch_date", F.coalesce("lines", F.lit(0)).alias("lines"), "lo", "hi",
         static_codes.alias("static_codes")))
@@ -271,8 +271,7 @@ def run(order_feed: DataFrame, customer_feed: DataFrame, state: State, dates: Da
     neg_rule = F.coalesce(F.col("neg_facts"), F.lit(0)) > 0
     reasons = F.array_sort(F.concat(
         F.col("static_codes"),
-        F.filter(F.array(F.when(neg_rule, F.lit("negative_sales")), F.when(empty_rule, F.lit("empty_fact"))),
-                 lambda c: c.isNotNull())))
+        X.present_codes(F.when(neg_rule, F.lit("negative_sales")), F.when(empty_rule, F.lit("empty_fact")))))
     is_loaded = F.col("status") == "loaded"
     report = _pin(report.select(
         "batch_date", F.col("lines").cast("bigint").alias("lines"), is_loaded.alias("loaded"),
