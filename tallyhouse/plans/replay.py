@@ -219,11 +219,11 @@ def run(order_feed: DataFrame, customer_feed: DataFrame, state: State, dates: Da
     # Each pass settles at least the earliest open date, whose sources are all settled.
     while status.filter(F.col("status") == "open").limit(1).count() > 0:
         src = status.select(F.col("batch_date").alias("source_date"), F.col("status").alias("source_status"))
-        verdict = (edges.join(src, "source_date", "left")
+        decided = (edges.join(src, "source_date", "left")
                    .groupBy("batch_date").agg(
                        F.max((F.col("source_status") == "loaded").cast("int")).alias("any_loaded"),
                        F.max((F.col("source_status") == "open").cast("int")).alias("any_open")))
-        status = _cut(status.join(verdict, "batch_date", "left").select(
+        status = _cut(status.join(decided, "batch_date", "left").select(
             "batch_date",
             F.when(F.col("status") != "open", F.col("status"))
             .when(F.col("any_loaded") == 1, "failed")
@@ -242,7 +242,7 @@ def run(order_feed: DataFrame, customer_feed: DataFrame, state: State, dates: Da
                             .otherwise(F.col("first_loaded")).alias("member_since")))
     member_since = _pin(member_since)
 
-    # Final verdict on negative sales for every date, loaded dates counting as sources.
+    # Final decision on negative sales for every date, loaded dates counting as sources.
     src_loaded = F.broadcast(loaded.select(F.col("batch_date").alias("source_date")))
     via_loaded = (edges.join(src_loaded, "source_date", "left_semi")
                   .select("batch_date", "customer_id").distinct().withColumn("via", F.lit(True)))

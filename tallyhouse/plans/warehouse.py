@@ -6,7 +6,6 @@ Layout under one root folder (shared storage on a cluster):
     state/commit=NNNNNN/dim_*/          the four dimensions as of each commit
     load_log/                            one row per processed batch date and commit
     quality_gate/, orphans/, customer_changes/, product_changes/   per-date records
-    staging_orders/, staging_customers/  the last staged batch
 
 A commit writes the fact partitions of its loaded dates, then a new state
 folder, then its load-log rows; the log rows are the commit record.  Readers
@@ -186,9 +185,9 @@ def daily_load(spark: SparkSession, feeds: Feeds, root: str, batch_date: dt.date
     custs = feeds.customer_feed if customer_rows is None else customer_rows
     dates = spark.createDataFrame([(batch_date,)], "batch_date date")
     outcome = replay.run(lines, custs, state, dates)
-    verdict = outcome.load_log.first()
-    if not verdict["loaded"]:
-        raise BatchFailed(batch_date, verdict["reasons"])
+    result = outcome.load_log.first()
+    if not result["loaded"]:
+        raise BatchFailed(batch_date, result["reasons"])
     wh.commit(outcome, replace_dates=dates)
     return wh.facts().filter(F.col("_load_date") == F.lit(batch_date))
 
