@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import mixing, ngram_join, sharding, token_files
+from tallyhouse.llm import mixing, ngram_join, quality, sharding, token_files
+from tallyhouse.llm.tables import keep
 from tallyhouse.llm.words import word_array
 from tallyhouse.session import scratch_folder
 
@@ -18,6 +19,15 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules count in each document, and whether they keep it."""
+    rows = quality.measured(_table(spark, folder, "documents").select("doc_id", "text", "lang"))
+    rows = keep(rows.select("doc.doc_id", *rows.columns[1:]), "measured")
+    return quality.verdicts(rows, quality.references(rows, 50)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "class_distance", "word_distance")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return ngram_join.jaccard_components(_table(spark, folder, "documents"), length=3, percent=90)
