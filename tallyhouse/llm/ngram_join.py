@@ -45,17 +45,24 @@ def shingle_set(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def fragment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the set's fragments, for its own size class and for that of smaller partners."""
+    """Hashes of the set's fullest fragments, for its own size class and for that of smaller partners.
+
+    If similar sets can differ in d n-grams, they agree in one of any d + 1 fragments.  Each set
+    gives those that are as full as its (d + 1)th fullest or fuller, because few dissimilar texts agree in a
+    full fragment; the one of two sets that asks for fuller ones then finds a common fragment in the other.
+    """
     own = int(np.searchsorted(size_classes(percent), len(shingles), "right")) - 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(77)))])
     out = []
     for size_class in {own, max(own - 1, 0)}:
         largest = int(size_classes(percent)[size_class + 1]) - 1
-        # Similar sets whose smaller one has ``largest`` n-grams differ in fewer n-grams than this.
-        count = largest * (100 - percent) // percent + 1
+        differences = largest * (100 - percent) // percent
+        count = differences + differences // 4 + 1
         cuts = np.searchsorted(((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32), np.arange(count + 1))
+        sizes = np.diff(cuts)
         place = np.arange(count, dtype=np.uint64) + np.uint64(size_class << 40)
-        out.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(place)))
+        keys = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(place))
+        out.append(keys[sizes >= np.sort(sizes)[count - 1 - differences]])
     return np.concatenate(out)
 
 
@@ -158,3 +165,9 @@ def jaccard_components(docs: DataFrame, length: int = 5, percent: int = 80) -> D
     return described.drop("fragments").join(groups, ["set_a", "set_b"], "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+
+
+def first_of_group(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with only the smallest doc_id of each group of ``jaccard_components``; rows without a doc_id stay."""
+    later = jaccard_components(docs, length, percent).where("component_id < doc_id").select("doc_id")
+    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)

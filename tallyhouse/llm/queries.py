@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import mixing, ngram_join, quality, sharding, token_files
+from tallyhouse.llm import (decontamination, language_model, mixing, ngram_join, quality, secrets, sharding, substring_dedup,
+                            token_files)
 from tallyhouse.llm.tables import keep
 from tallyhouse.llm.words import word_array
 from tallyhouse.session import scratch_folder
@@ -33,6 +34,40 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.jaccard_components(_table(spark, folder, "documents"), length=3, percent=90)
 
 
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model finds each document; every seventh one, by hash, is held out from training."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = language_model.score(docs, ~F.coalesce(held_out, F.lit(False)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents hold, word for word or with other numbers and names."""
+    return decontamination.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without passages of 50 words that an earlier one has."""
+    return substring_dedup.without_repeats(_table(spark, folder, "documents"), length=50).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, and how many of each form."""
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    spans = secrets.scan(_table(spark, folder, "documents"))
+    return spans.select(
+        "doc_id", *map(count, secrets.FORMS),
+        F.sha2(joined(F.filter("spans", lambda s: s.kind != "guess")), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, repeats counted."""
     docs = _table(spark, folder, "documents")
