@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text shapes a strict load accepts.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-QUANTITY_TEXT = r"^[+-]?[0-9]+$"
-MONEY_TEXT = r"^[+-]?[0-9]{1,10}(\.[0-9]{1,2})?$"
-DISCOUNT_TEXT = r"^[+-]?[0-9]{1,3}(\.[0-9]{1,2})?$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+QUANTITY_TEXT = r"^[+-]?[0-9]+\z"
+MONEY_TEXT = r"^[+-]?[0-9]{1,10}(\.[0-9]{1,2})?\z"
+DISCOUNT_TEXT = r"^[+-]?[0-9]{1,3}(\.[0-9]{1,2})?\z"
 
 # The eight digits of a batch date inside a feed file name.
 BATCH_DATE_IN_NAME = r"([0-9]{8})"

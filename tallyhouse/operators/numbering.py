@@ -16,23 +16,14 @@ from pyspark.sql import functions as F
 from tallyhouse.session import checkpoint_root
 
 
-# Up to this many rows are numbered in a single ordered task.
-SMALL_ROWS = 200_000
-
-
 def number_rows(df: DataFrame, order_by: list, name: str, start: int = 0,
-                partitions: int | None = None, small_rows: int = SMALL_ROWS) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Add ``name`` = start + 1-based position of the row in ``order_by`` order.
 
     The ordering columns (names or sort Columns) must identify a row; ties would
     be numbered arbitrarily.
     """
     spark = df.sparkSession
-    rows = df.limit(small_rows + 1).count()
-    if rows <= small_rows:
-        # Few rows: one ordered task is cheaper than a range shuffle and a checkpoint.
-        w = Window.orderBy(*order_by)
-        return df.select("*", (F.lit(start).cast("bigint") + F.row_number().over(w)).alias(name))
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(max(1, n), *order_by).sortWithinPartitions(*order_by)
@@ -48,27 +39,21 @@ def number_rows(df: DataFrame, order_by: list, name: str, start: int = 0,
     return numbered.select(*df.columns, position.cast("bigint").alias(name))
 
 
-def count_smaller(df: DataFrame, column: str, name: str, small_rows: int = SMALL_ROWS) -> DataFrame:
+def count_smaller(df: DataFrame, column: str, name: str) -> DataFrame:
     """Add ``name`` = number of rows whose ``column`` is strictly smaller (NULLs never count).
 
-    Rows are first collapsed to one per distinct value.  Few distinct values are
-    ranked in one task; many are range-partitioned, summed per partition and
-    offset, like ``number_rows``.
+    Rows are first collapsed to one per distinct value.  The values are
+    range-partitioned, summed per partition and offset, like ``number_rows``.
     """
     counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("__c"))
-    before = Window.orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
-    if counts.limit(small_rows + 1).count() <= small_rows:
-        ranks = counts.select(column, F.coalesce(F.sum("__c").over(before), F.lit(0)).alias(name))
-    else:
-        spark = df.sparkSession
-        checkpoint_root(spark)
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ranged = counts.repartitionByRange(max(1, n), column).select("*", F.spark_partition_id().alias("__pid"))
-        pinned = ranged.checkpoint(eager=True)
-        local = Window.partitionBy("__pid").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
-        sizes = pinned.groupBy("__pid").agg(F.sum("__c").alias("__n"))
-        offsets = sizes.select("__pid", F.coalesce(F.sum("__n").over(
-            Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"))
-        ranks = (pinned.join(F.broadcast(offsets), "__pid")
-                 .select(column, (F.col("__before") + F.coalesce(F.sum("__c").over(local), F.lit(0))).alias(name)))
+    checkpoint_root(df.sparkSession)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(max(1, n), column).select("*", F.spark_partition_id().alias("__pid"))
+    pinned = ranged.checkpoint(eager=True)
+    local = Window.partitionBy("__pid").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = pinned.groupBy("__pid").agg(F.sum("__c").alias("__n"))
+    offsets = sizes.select("__pid", F.coalesce(F.sum("__n").over(
+        Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"))
+    ranks = (pinned.join(F.broadcast(offsets), "__pid")
+             .select(column, (F.col("__before") + F.coalesce(F.sum("__c").over(local), F.lit(0))).alias(name)))
     return df.join(ranks, column, "left")

@@ -63,14 +63,17 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Facts whose non-NULL reference has no dimension row, per reference."""
+    """Facts whose non-NULL reference has no dimension row, per reference.
+
+    Facts are counted per key first, so that only one row of a large account meets the dimension.
+    """
     facts = tables["fact_sales"]
     out = []
     for column, dim, key in FACT_REFERENCES:
-        refs = facts.select(F.col(column).alias("_k")).filter(F.col("_k").isNotNull())
-        members = tables[dim].select(F.col(key).alias("_k")).distinct()
+        refs = facts.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("_k")).agg(F.count("*").alias("_n"))
+        members = tables[dim].select(F.col(key).alias("_k"))
         orphans = refs.join(members, "_k", "left_anti")
-        out.append(orphans.agg(F.count(F.lit(1)).alias("orphans")).select(
+        out.append(orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphans")).select(
             F.lit(column).alias("column_name"), F.lit(dim).alias("dimension"), "orphans"))
     return _union(out)
 
@@ -89,14 +92,14 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
 def check_column_types(order_feed: DataFrame, customer_feed: DataFrame) -> DataFrame:
     """Raw values too long for their column, and numbers that do not fit their type.
 
-    Empty numbers are reported by ``check_required_fields`` and count in neither here.
+    An empty sales value is reported by ``check_required_fields`` and counts in neither here.
     """
     def one(df, table, columns, limits):
         aggs = []
         for c in columns:
             v = F.col(c)
             long_ = F.count_if(X.too_long(v, limits[c])) if c in limits else F.lit(0)
-            bad = F.count_if(v.isNotNull() & (v != "") & ~NUMERIC_RULES[c](v)) if c in NUMERIC_RULES else F.lit(0)
+            bad = F.count_if(v.isNotNull() & (F.lit(c != "sales") | (v != "")) & ~NUMERIC_RULES[c](v)) if c in NUMERIC_RULES else F.lit(0)
             aggs += [long_.cast("bigint").alias(f"{c}__l"), bad.cast("bigint").alias(f"{c}__n")]
         agg = df.agg(*aggs)
         rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__l").alias("too_long"),

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import expressions as X
-from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.operators.numbering import count_smaller, number_rows
 
 # Product categories that get a column of their own in the regional cross-tab.
@@ -86,8 +85,8 @@ def region_category_pivot(facts: DataFrame, dim_product: DataFrame, dim_geograph
     f = facts.select((F.col("order_date_key") / 10000).cast("int").alias("year"), "product_key", "geo_key", "sales")
     # Collapse lines to (year, product, place) before the product join.
     f = f.groupBy("year", "product_key", "geo_key").agg(F.sum("sales").alias("sales"))
-    j = lookup(f, dim_product.select("product_key", "category"), ["product_key"])
-    j = j.join(broadcast_if_small(dim_geography.select("geo_key", "region")), "geo_key")
+    j = f.join(dim_product.select("product_key", "category"), ["product_key"])
+    j = j.join(dim_geography.select("geo_key", "region"), "geo_key")
     cat = F.col("category")
     parts = [_money_sum_when(cat == c).alias(c.lower()) for c in PIVOT_CATEGORIES]
     other = _money_sum_when(cat.isNull() | ~cat.isin(*PIVOT_CATEGORIES)).alias("other")
@@ -126,7 +125,7 @@ def ship_lag_by_mode(facts: DataFrame) -> DataFrame:
 def segment_monthly_sales(facts: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Monthly active customers, orders and revenue by the customer's current segment."""
     per_order = facts.groupBy("customer_key", _month_index().alias("m"), "order_id").agg(F.sum("sales").alias("rev"))
-    j = lookup(per_order, dim_customer.select("customer_key", "segment"), ["customer_key"])
+    j = per_order.join(dim_customer.select("customer_key", "segment"), ["customer_key"])
     agg = j.groupBy("m", "segment").agg(
         F.count_distinct("customer_key").alias("customers"), F.count_distinct("order_id").alias("orders"),
         F.sum("rev").cast(X.TOTAL).alias("revenue"))
@@ -137,7 +136,7 @@ def city_sales(facts: DataFrame, dim_geography: DataFrame) -> DataFrame:
     """Revenue and orders per place, ranked inside the place's region (ties share a rank)."""
     per = facts.groupBy("geo_key").agg(F.count_distinct("order_id").alias("orders"),
                                        F.sum("sales").cast(X.TOTAL).alias("revenue"))
-    j = per.join(broadcast_if_small(dim_geography), "geo_key")
+    j = per.join(dim_geography, "geo_key")
     w = Window.partitionBy("region").orderBy(F.col("revenue").desc())
     return j.select("geo_key", "city", "state", "country", "region", "orders", "revenue",
                     F.rank().over(w).cast("int").alias("region_rank"))
@@ -178,8 +177,8 @@ def weekly_sales(facts: DataFrame) -> DataFrame:
 
 def weekday_sales(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Orders and revenue by day of week of the order date, with each day's share of revenue."""
-    days = broadcast_if_small(dim_date.select(F.col("date_key").alias("order_date_key"), "day_of_week", "day_name",
-                                              "is_weekend"))
+    days = dim_date.select(F.col("date_key").alias("order_date_key"), "day_of_week", "day_name",
+                                              "is_weekend")
     agg = facts.select("order_date_key", "order_id", "sales").join(days, "order_date_key").groupBy(
         "day_of_week", "day_name", "is_weekend").agg(
         F.count_distinct("order_id").alias("orders"), F.sum("sales").cast(X.TOTAL).alias("revenue"))
@@ -217,7 +216,7 @@ def approx_monthly_active_customers(facts: DataFrame, rsd: float = 0.01) -> Data
 
 def approx_order_value_quantiles(facts: DataFrame, dim_product: DataFrame, accuracy: int = 100000) -> DataFrame:
     """Estimated median, 90th and 99th percentile of line sales per current product category."""
-    j = lookup(facts.select("product_key", "sales"), dim_product.select("product_key", "category"), ["product_key"])
+    j = facts.select("product_key", "sales").join(dim_product.select("product_key", "category"), ["product_key"])
     agg = j.groupBy("category").agg(
         F.count(F.lit(1)).alias("facts"),
         F.percentile_approx(F.col("sales").cast("double"), [0.5, 0.9, 0.99], accuracy).alias("q"))

@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import expressions as X
 from tallyhouse.operators import rules
 from tallyhouse.operators.calendar import calendar_rows, date_spine
-from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.operators.numbering import number_rows
 
 EARLIEST = "0001-01-01"
@@ -116,15 +115,13 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def run(order_feed: DataFrame, customer_feed: DataFrame, state: State, dates: DataFrame,
-        hot_rows: int | None = None) -> Outcome:
+def run(order_feed: DataFrame, customer_feed: DataFrame, state: State, dates: DataFrame) -> Outcome:
     """Apply the batch dates in ``dates`` (a one-column 'batch_date' frame) in ascending order.
 
     ``order_feed`` and ``customer_feed`` may hold rows of other dates; only rows
     of the given dates take part.
     """
     spark: SparkSession = order_feed.sparkSession
-    lookup_kw = {} if hot_rows is None else {"hot_rows": hot_rows}
     dates = F.broadcast(dates.select("batch_date").distinct())
 
     lines = rules.order_lines(order_feed).join(dates, "batch_date", "left_semi")
@@ -310,14 +307,12 @@ def run(order_feed: DataFrame, customer_feed: DataFrame, state: State, dates: Da
     member_keys = (pair_members.filter("is_member").select("batch_date", "customer_id", "n")
                    .join(dim_customer.select("customer_id", "customer_key"), "customer_id"))
     fact_lines = lines.join(loaded_b, "batch_date", "left_semi")
-    with_customer = lookup(fact_lines, member_keys.drop("n"), ["batch_date", "customer_id"],
-                           counts=member_keys.select("batch_date", "customer_id", F.col("n").alias("_rows")),
-                           **lookup_kw)
-    with_product = lookup(with_customer, dim_product.select("product_id", "product_key"), ["product_id"], **lookup_kw)
-    places = broadcast_if_small(dim_geography.select("city", "state", "country", "geo_key"))
+    with_customer = fact_lines.join(member_keys.drop("n"), ["batch_date", "customer_id"])
+    with_product = with_customer.join(dim_product.select("product_id", "product_key"), ["product_id"])
+    places = dim_geography.select("city", "state", "country", "geo_key")
     with_place = with_product.join(places, ["city", "state", "country"], "left")
     offsets = _file_offsets(fact_lines)
-    facts = with_place.join(broadcast_if_small(offsets), ["batch_date", "source_file"], "left")
+    facts = with_place.join(offsets, ["batch_date", "source_file"], "left")
     sale_key = sale_key_column(F.col("batch_date"), F.col("file_offset"), F.col("line_no"))
     ship = F.when(F.col("ship_date") != "", X.lenient_date("ship_date"))
     facts = facts.select(

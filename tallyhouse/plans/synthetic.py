@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import expressions as X
-from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.sources.feeds import Feeds
 
@@ -65,7 +64,7 @@ def synthetic_order_lines(feeds: Feeds, factor: int = 1, seed: int = 42) -> Data
     gross = (F.col("_cents") * F.col("quantity")).cast("decimal(20,0)") / F.lit(100)
     sales = F.round(gross * (F.lit(1) - disc), 2).cast(X.MONEY)
     j = (base.join(customers, "_c").join(products, "_p")
-         .join(broadcast_if_small(places), "_g").join(broadcast_if_small(modes), "_m"))
+         .join(places, "_g").join(modes, "_m"))
     return j.select(
         "line_id", F.format_string("SYN-%011d", F.col("line_id")).alias("order_id"), "customer_id", "order_date",
         F.date_add("order_date", F.col("_lag")).alias("ship_date"), "ship_mode", "product_id", "product_name",

@@ -112,7 +112,8 @@ class Warehouse:
         further loaded dates whose partitions must end up empty.
         """
         commit_id = (self.last_commit() or 0) + 1
-        facts = outcome.facts.repartition("_load_date").sortWithinPartitions("order_date_key")
+        # The hint lets Spark split a date that is larger than a partition should be.
+        facts = outcome.facts.hint("rebalance", "_load_date").sortWithinPartitions("_load_date", "order_date_key")
         (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_load_date").parquet(self.path("fact_sales")))
         if replace_dates is not None:
@@ -131,22 +132,18 @@ class Warehouse:
         return commit_id
 
 
-def _dates_after(dates: DataFrame, last: dt.date | None) -> DataFrame:
-    return dates if last is None else dates.filter(F.col("batch_date") > F.lit(last))
-
-
 def backfill(spark: SparkSession, feeds: Feeds, root: str, chunk_days: int | None = None,
              stop_after: int | None = None) -> Warehouse:
     """Replay every batch date of the feeds in order into the warehouse at ``root``.
 
-    Dates already committed are skipped, so a stopped backfill resumes from the
-    first uncommitted date.  ``chunk_days`` commits after every so many calendar
+    Dates already committed are skipped, so a stopped backfill goes on with
+    the others, and a date whose files arrive after later dates is loaded then.  ``chunk_days`` commits after every so many calendar
     days of batch dates (all at once when None); ``stop_after`` stops after that
     many commits, which is how a restart is exercised.
     """
     wh = Warehouse(spark, root)
-    done = wh.load_log_history().agg(F.max("batch_date")).first()[0]
-    todo = _dates_after(replay.batch_dates(feeds.order_feed, feeds.customer_feed), done)
+    todo = replay.batch_dates(feeds.order_feed, feeds.customer_feed).join(
+        wh.load_log_history().select("batch_date").distinct(), "batch_date", "left_anti")
     bounds = todo.agg(F.min("batch_date"), F.max("batch_date")).first()
     if bounds[0] is None:
         return wh

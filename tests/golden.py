@@ -6,14 +6,14 @@ import datetime as dt
 ORDER_COLUMNS = ("order_id customer_id order_date ship_date ship_mode product_id product_name category "
                  "sub_category sales quantity discount profit city state country region").split()
 ORDERS = [
-    "ORD-00001,CUST-0001,2023-01-15,2023-01-17,First Class,PROD-0001,Desk Phone,Technology,Phones,200.00,2,0.10,40.00,Seattle,Washington,United States,West",
-    "ORD-00001,CUST-0001,2023-01-15,2023-01-17,First Class,PROD-0001,Desk Phone,Technology,Phones,100.00,1,0.00,10.00,Seattle,Washington,United States,West",
-    "ORD-00002,CUST-0001,2023-02-01,2023-02-06,Second Class,PROD-0002,Task Chair,Furniture,Chairs,150.00,3,0.20,-15.00,Boston,Massachusetts,United States,East",
-    "ORD-00003,CUST-0002,2023-02-04,2023-02-05,Same Day,PROD-0003,Copy Paper,Office Supplies,Paper,0.00,1,1.00,0.00,Boston,Massachusetts,United States,East",
-    "ORD-00004,CUST-9999,2023-02-04,2023-02-11,Standard Class,PROD-0004,Ring Binder,Office Supplies,Binders,50.00,5,0.00,5.00,Miami,Florida,United States,South",
+    "ORD-00001,CUST-0001,2023-01-15,2023-01-17,Cargo Bike,PROD-0001,Moth Lamp,Lighting,Lamps,200.00,2,0.10,40.00,Lowmere,Fennshire,Averland,West",
+    "ORD-00001,CUST-0001,2023-01-15,2023-01-17,Cargo Bike,PROD-0001,Moth Lamp,Lighting,Lamps,100.00,1,0.00,10.00,Lowmere,Fennshire,Averland,West",
+    "ORD-00002,CUST-0001,2023-02-01,2023-02-06,Parcel Van,PROD-0002,Oak Bench,Garden,Benches,150.00,3,0.20,-15.00,Hartby,Ostmark,Averland,East",
+    "ORD-00003,CUST-0002,2023-02-04,2023-02-05,Runner,PROD-0003,Tall Mug,Kitchen,Mugs,0.00,1,1.00,0.00,Hartby,Ostmark,Averland,East",
+    "ORD-00004,CUST-9999,2023-02-04,2023-02-11,River Barge,PROD-0004,Soup Bowl,Kitchen,Bowls,50.00,5,0.00,5.00,Sunport,Calmar,Averland,South",
 ]
-CUSTOMERS = [("CUST-0001", "Ada Reed", "Consumer"), ("CUST-0002", "Ben Ito", "Corporate"),
-             ("CUST-0003", "Cy Moss", "Home Office")]
+CUSTOMERS = [("CUST-0001", "Ada Reed", "Private"), ("CUST-0002", "Ben Ito", "Trade"),
+             ("CUST-0003", "Cy Moss", "Studio")]
 ORDER_SCHEMA = ", ".join(f"{c} string" for c in ORDER_COLUMNS) + ", source_file string, line_no bigint, landed_at timestamp_ntz"
 CUSTOMER_SCHEMA = "customer_id string, customer_name string, segment string, source_file string, line_no bigint, landed_at timestamp_ntz"
 PRIOR_CUSTOMER_SCHEMA = ("customer_key bigint, customer_id string, customer_name string, segment string, "

@@ -1,13 +1,12 @@
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.calendar import date_spine
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import count_smaller, number_rows
 
 
-def test_number_rows_distributed_matches_single_task(spark):
+def test_number_rows_is_the_same_for_any_partitions(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), F.lit("x").alias("v"))
-    wide = number_rows(df, ["k"], "pos", start=100, partitions=6, small_rows=10).collect()
+    wide = number_rows(df, ["k"], "pos", start=100, partitions=6).collect()
     narrow = number_rows(df, ["k"], "pos", start=100).collect()
     assert sorted((r.k, r.pos) for r in wide) == sorted((r.k, r.pos) for r in narrow)
     assert sorted(r.pos for r in wide) == list(range(101, 5101))
@@ -16,31 +15,17 @@ def test_number_rows_distributed_matches_single_task(spark):
 
 def test_number_rows_descending_order(spark):
     df = spark.createDataFrame([(i, i % 3) for i in range(30)], "id int, g int")
-    got = number_rows(df, [F.col("g").desc(), F.col("id").asc()], "pos", small_rows=5, partitions=4).collect()
+    got = number_rows(df, [F.col("g").desc(), F.col("id").asc()], "pos", partitions=4).collect()
     order = [r.id for r in sorted(got, key=lambda r: r.pos)]
     assert order == sorted(range(30), key=lambda i: (-(i % 3), i))
 
 
-def test_count_smaller_both_paths(spark):
+def test_count_smaller(spark):
     vals = [3, 1, 4, 1, 5, 9, 2, 6, 5, 3, 5, None]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id int, x int")
-    for small in (1, 1000):
-        got = {r.id: r.s for r in count_smaller(df, "x", "s", small_rows=small).collect()}
-        for i, v in enumerate(vals):
-            expect = None if v is None else sum(1 for w in vals if w is not None and w < v)
-            assert got[i] == expect
-
-
-def test_lookup_hot_keys_equal_plain_join(spark):
-    # One key holds most rows, as a large account would.
-    big = spark.range(0, 3000).select(F.when(F.col("id") % 10 < 8, F.lit("HOT")).otherwise(
-        F.concat(F.lit("K"), (F.col("id") % 50).cast("string"))).alias("k"), "id")
-    dim = spark.createDataFrame([("HOT", 1)] + [(f"K{i}", i + 10) for i in range(40)], "k string, key int")
-    split = lookup(big, dim, ["k"], hot_rows=100).collect()
-    plain = big.join(dim, "k").collect()
-    assert sorted(map(tuple, split)) == sorted(map(tuple, plain))
-    left = lookup(big, dim, ["k"], how="left", hot_rows=100)
-    assert left.count() == 3000
+    got = {r.id: r.s for r in count_smaller(df, "x", "s").collect()}
+    for i, v in enumerate(vals):
+        assert got[i] == (None if v is None else sum(1 for w in vals if w is not None and w < v))
 
 
 def test_date_spine_merges_ranges(spark):

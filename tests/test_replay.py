@@ -52,18 +52,18 @@ def test_golden_warehouse(spark):
     got = sorted(tuple(r) for r in monthly.collect())
     D = Decimal
     assert got == sorted([
-        (2023, 1, "January", "Technology", "West", 1, 3, D("300.00"), D("50.00"), D("0.0500"), D("16.67")),
-        (2023, 2, "February", "Furniture", "East", 1, 3, D("150.00"), D("-15.00"), D("0.2000"), D("-10.00")),
-        (2023, 2, "February", "Office Supplies", "East", 1, 1, D("0.00"), D("0.00"), D("1.0000"), None)])
+        (2023, 1, "January", "Lighting", "West", 1, 3, D("300.00"), D("50.00"), D("0.0500"), D("16.67")),
+        (2023, 2, "February", "Garden", "East", 1, 3, D("150.00"), D("-15.00"), D("0.2000"), D("-10.00")),
+        (2023, 2, "February", "Kitchen", "East", 1, 1, D("0.00"), D("0.00"), D("1.0000"), None)])
     ltv = sorted(tuple(r) for r in marts.customer_ltv(out.facts, out.dim_customer).collect())
     assert ltv == [
-        ("CUST-0001", "Ada Reed", "Consumer", 2, 6, D("450.00"), D("35.00"), dt.date(2023, 1, 15), dt.date(2023, 2, 1), 17),
-        ("CUST-0002", "Ben Ito", "Corporate", 1, 1, D("0.00"), D("0.00"), dt.date(2023, 2, 4), dt.date(2023, 2, 4), 0)]
+        ("CUST-0001", "Ada Reed", "Private", 2, 6, D("450.00"), D("35.00"), dt.date(2023, 1, 15), dt.date(2023, 2, 1), 17),
+        ("CUST-0002", "Ben Ito", "Trade", 1, 1, D("0.00"), D("0.00"), dt.date(2023, 2, 4), dt.date(2023, 2, 4), 0)]
     prod = sorted(tuple(r) for r in marts.product_performance(out.facts, out.dim_product).collect())
     assert prod == sorted([
-        ("Technology", "Phones", "Desk Phone", 1, 3, D("300.00"), D("50.00"), D("0.0500"), D("16.67")),
-        ("Furniture", "Chairs", "Task Chair", 1, 3, D("150.00"), D("-15.00"), D("0.2000"), D("-10.00")),
-        ("Office Supplies", "Paper", "Copy Paper", 1, 1, D("0.00"), D("0.00"), D("1.0000"), None)])
+        ("Lighting", "Lamps", "Moth Lamp", 1, 3, D("300.00"), D("50.00"), D("0.0500"), D("16.67")),
+        ("Garden", "Benches", "Oak Bench", 1, 3, D("150.00"), D("-15.00"), D("0.2000"), D("-10.00")),
+        ("Kitchen", "Mugs", "Tall Mug", 1, 1, D("0.00"), D("0.00"), D("1.0000"), None)])
 
 
 def test_failure_rules_and_keys_across_dates(spark):
@@ -72,9 +72,9 @@ def test_failure_rules_and_keys_across_dates(spark):
     bad = list(o[0])
     bad[1], bad[5], bad[9], bad[14] = "CUST-0004", "PROD-0009", "-5.00", "2"
     nxt = [tuple(bad[:17]) + ("orders_20230301_s001.csv", 1, golden.LANDED)]
-    c = golden.customer_rows() + [("CUST-0004", "Di Fox", "Consumer", "customers_20230301_s001.csv", 1, golden.LANDED)]
+    c = golden.customer_rows() + [("CUST-0004", "Di Fox", "Private", "customers_20230301_s001.csv", 1, golden.LANDED)]
     # A third day whose only customer row conflicts with itself.
-    c += [("CUST-0005", "Ed Kay", "Consumer", "customers_20230302_s001.csv", 1, golden.LANDED),
+    c += [("CUST-0005", "Ed Kay", "Private", "customers_20230302_s001.csv", 1, golden.LANDED),
           ("CUST-0005", "Ed Kay", "Retail", "customers_20230302_s001.csv", 2, golden.LANDED)]
     out = _run(golden.feeds(spark, orders=o + nxt, customers=c))
     log = {r.batch_date: (r.loaded, list(r.reasons)) for r in out.load_log.collect()}

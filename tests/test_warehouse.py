@@ -15,7 +15,7 @@ def _three_days(spark):
     orders = (golden.order_rows("20230228", golden.ORDERS[:3]) + golden.order_rows("20230301", golden.ORDERS[3:])
               + golden.order_rows("20230302", golden.ORDERS[1:2]))
     customers = golden.customer_rows("20230228", golden.CUSTOMERS[:1]) + golden.customer_rows(
-        "20230301", golden.CUSTOMERS[1:]) + golden.customer_rows("20230302", [("CUST-0001", "Ada Reed", "Corporate")])
+        "20230301", golden.CUSTOMERS[1:]) + golden.customer_rows("20230302", [("CUST-0001", "Ada Reed", "Trade")])
     return golden.feeds(spark, orders=orders, customers=customers)
 
 
