@@ -104,14 +104,16 @@ def _compare(percent: int):
         ids = table["doc_id"].to_numpy()
         lists = table["shingles"].combine_chunks()
         sizes = np.diff(lists.offsets.to_numpy())
-        values, columns = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        rows = np.repeat(np.arange(len(ids)), sizes)
+        _, columns, counts = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # N-grams of a single document here overlap with nothing.
+        shared = counts > 1
+        rows, columns = np.repeat(np.arange(len(ids)), sizes)[shared[columns]], (np.cumsum(shared) - 1)[columns[shared[columns]]]
         order = np.argsort(columns, kind="stable")
         rows, columns = rows[order], columns[order]
         overlap = np.zeros((len(ids), len(ids)), np.int64)
-        for low in range(0, len(values), COLUMNS):
+        for low in range(0, int(shared.sum()), COLUMNS):
             a, b = np.searchsorted(columns, [low, low + COLUMNS])
-            part = np.zeros((len(ids), min(COLUMNS, len(values) - low)), np.float32)
+            part = np.zeros((len(ids), min(COLUMNS, int(shared.sum()) - low)), np.float32)
             part[rows[a:b], columns[a:b] - low] = 1
             overlap += (part @ part.T).astype(np.int64)
         linked = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
