@@ -319,20 +319,7 @@ def region_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def publish_mart_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the marts as catalog views over the stored warehouse; returns each view's row count."""
     wh = built_warehouse(spark, folder)
-    commit = wh.last_commit()
-    state = wh.path("state", f"commit={commit:06d}")
-    catalog.register_tables(spark, "dwh", {
-        "fact_partitions": wh.path("fact_sales"), "load_log_history": wh.path("load_log"),
-        **{n: f"{state}/{n}" for n in ("dim_date", "dim_customer", "dim_product", "dim_geography")}},
-        partitioned={"fact_partitions": "_load_date"})
-    spark.sql("""
-        CREATE OR REPLACE VIEW dwh.fact_sales AS
-        SELECT f.* FROM dwh.fact_partitions f
-        WHERE f._load_date IN (
-            SELECT batch_date FROM (
-                SELECT batch_date, loaded,
-                       row_number() OVER (PARTITION BY batch_date ORDER BY commit_id DESC) AS r
-                FROM dwh.load_log_history) WHERE r = 1 AND loaded)""")
+    catalog.publish_warehouse(spark, wh.root)
     names = catalog.publish_views(spark)
     counts = [spark.table(n).agg(F.lit(n).alias("view_name"), F.count(F.lit(1)).alias("row_count")) for n in names]
     out = counts[0]

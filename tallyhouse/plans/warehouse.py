@@ -2,23 +2,23 @@
 
 Layout under one root folder (shared storage on a cluster):
 
-    fact_sales/_load_date=YYYY-MM-DD/   facts, one partition per batch date
-    state/commit=NNNNNN/dim_*/          the four dimensions as of each commit
-    load_log/                            one row per processed batch date and commit
-    quality_gate/, orphans/, customer_changes/, product_changes/   per-date records
-
-A commit writes the fact partitions of its loaded dates, then a new state
-folder, then its load-log rows; the log rows are the commit record.  Readers
-take the dimensions of the newest commit in the log and only the fact
-partitions of committed dates, so a run that stops half way leaves nothing
-visible, and restarting from the first uncommitted date gives the same
-result.  Parquet tables cannot be rewritten while they are read, which is why
-each commit writes its dimensions to a new folder instead of in place.
+    fact_sales/attempt=A/_load_date=YYYY-MM-DD/   facts of the dates that an attempt loaded
+    dim_*/attempt=A/                               the four dimensions as of each attempt
+    quality_gate/, orphans/, customer_changes/, product_changes/   per-date records, by attempt=A, too
+    load_log/                                      one row per processed batch date and commit
+
+Every attempt to commit writes to folders of its own and changes no file of
+another one.  Its load-log rows come last, in one file; they name the attempt and are the
+commit record.  Readers take the dimensions of the newest attempt in the log, and for each date
+the facts and records of the attempt that the log names last.  So a run that stops
+half way leaves nothing visible, a rerun that stops leaves the date as it was,
+and running it again gives the same result.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -60,15 +60,17 @@ class Warehouse:
 
     def load_log_history(self) -> DataFrame:
         if not self._exists("load_log"):
-            return self.spark.createDataFrame([], schemas.LOAD_LOG_SCHEMA + ", commit_id bigint")
+            return self.spark.createDataFrame([], schemas.LOAD_LOG_SCHEMA + ", commit_id bigint, attempt string")
         return self.spark.read.parquet(self.path("load_log"))
 
+    def _latest(self) -> DataFrame:
+        """The latest record of every processed batch date, with the attempt that wrote it."""
+        w = Window.partitionBy("batch_date").orderBy(F.col("commit_id").desc())
+        return self.load_log_history().withColumn("_r", F.row_number().over(w)).filter("_r = 1")
+
     def load_log(self) -> DataFrame:
         """The latest record of every processed batch date."""
-        log = self.load_log_history()
-        w = Window.partitionBy("batch_date").orderBy(F.col("commit_id").desc())
-        return (log.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-                .select("batch_date", "lines", "loaded", "reasons", "facts", "dropped_unknown_customer"))
+        return self._latest().select("batch_date", "lines", "loaded", "reasons", "facts", "dropped_unknown_customer")
 
     def last_commit(self) -> int | None:
         value = self.load_log_history().agg(F.max("commit_id")).first()[0]
@@ -77,26 +79,25 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """A dimension, the fact table or a per-date record, as of the newest commit."""
         if name in DIMENSIONS:
-            commit = self.last_commit()
-            if commit is None:
+            newest = self.load_log_history().agg(F.max_by("attempt", "commit_id")).first()[0]
+            if newest is None:
                 raise FileNotFoundError(f"no commit yet under {self.root}")
-            return self.spark.read.parquet(self.path("state", f"commit={commit:06d}", name))
+            return self.spark.read.parquet(self.path(name, f"attempt={newest}"))
         if name == "fact_sales":
             return self.facts()
         if name in RECORDS:
-            recs = self.spark.read.parquet(self.path(name))
-            latest = self.load_log_history().groupBy("batch_date").agg(F.max("commit_id").alias("commit_id"))
-            return recs.join(F.broadcast(latest), ["batch_date", "commit_id"], "left_semi").drop("commit_id")
+            latest = self._latest().select("batch_date", "attempt")
+            return self.spark.read.parquet(self.path(name)).join(latest, ["batch_date", "attempt"], "left_semi").drop("attempt")
         return self.spark.read.parquet(self.path(name))
 
     def facts(self) -> DataFrame:
-        """Facts of committed, loaded dates (partitions of unfinished commits stay hidden)."""
-        cols = schemas.FACT_COLUMNS
+        """Facts of committed, loaded dates; what unfinished or replaced attempts wrote stays hidden."""
         if not self._exists("fact_sales"):
             return self.spark.createDataFrame([], schemas.FACT_SCHEMA)
-        committed = self.load_log().filter("loaded").select(F.col("batch_date").alias("_load_date"))
-        facts = self.spark.read.parquet(self.path("fact_sales"))
-        return facts.join(F.broadcast(committed), "_load_date", "left_semi").select(*cols)
+        committed = self._latest().filter("loaded").select("attempt", F.col("batch_date").alias("_load_date"))
+        facts = self.spark.read.schema(schemas.FACT_SCHEMA + ", attempt string").parquet(self.path("fact_sales"))
+        # One row per batch date, which also tells the scan which partitions to read.
+        return facts.join(F.broadcast(committed), ["attempt", "_load_date"], "left_semi").select(*schemas.FACT_COLUMNS)
 
     def state(self) -> replay.State:
         return replay.State(
@@ -105,31 +106,25 @@ class Warehouse:
             has_facts=self.facts().limit(1).count() > 0)
 
     # ---- writing -----------------------------------------------------------------------
-    def commit(self, outcome: replay.Outcome, replace_dates: DataFrame | None = None) -> int:
-        """Write an outcome as one commit and return its id.
-
-        Fact partitions of loaded dates are replaced; ``replace_dates`` names
-        further loaded dates whose partitions must end up empty.
-        """
+    def commit(self, outcome: replay.Outcome) -> int:
+        """Write an outcome as one commit, which replaces the facts of its loaded dates, and return its id."""
         commit_id = (self.last_commit() or 0) + 1
+        attempt = f"c{commit_id:06d}-{uuid.uuid4().hex[:12]}"
+        self._write_tables(outcome, attempt)
+        self._record(outcome.load_log, commit_id, attempt)
+        return commit_id
+
+    def _write_tables(self, outcome: replay.Outcome, attempt: str) -> None:
         # The hint lets Spark split a date that is larger than a partition should be.
         facts = outcome.facts.hint("rebalance", "_load_date").sortWithinPartitions("_load_date", "order_date_key")
-        (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_load_date").parquet(self.path("fact_sales")))
-        if replace_dates is not None:
-            for row in replace_dates.join(outcome.facts.select(F.col("_load_date").alias("batch_date")).distinct(),
-                                          "batch_date", "left_anti").collect():
-                empty = self.spark.createDataFrame([], schemas.FACT_SCHEMA).drop("_load_date")
-                empty.write.mode("overwrite").parquet(self.path("fact_sales", f"_load_date={row[0]}"))
-        state = self.path("state", f"commit={commit_id:06d}")
-        for name in DIMENSIONS:
-            getattr(outcome, name).write.mode("overwrite").parquet(f"{state}/{name}")
-        for name in RECORDS:
-            df = getattr(outcome, name).withColumn("commit_id", F.lit(commit_id).cast("bigint"))
-            df.write.mode("append").parquet(self.path(name))
-        (outcome.load_log.withColumn("commit_id", F.lit(commit_id).cast("bigint"))
-         .coalesce(1).write.mode("append").parquet(self.path("load_log")))
-        return commit_id
+        facts.write.partitionBy("_load_date").parquet(self.path("fact_sales", f"attempt={attempt}"))
+        for name in DIMENSIONS + RECORDS:
+            getattr(outcome, name).write.parquet(self.path(name, f"attempt={attempt}"))
+
+    def _record(self, load_log: DataFrame, commit_id: int, attempt: str) -> None:
+        """Make an attempt count: its log rows appear at once, as one file."""
+        rows = load_log.withColumns({"commit_id": F.lit(commit_id).cast("bigint"), "attempt": F.lit(attempt)})
+        rows.coalesce(1).write.mode("append").parquet(self.path("load_log"))
 
 
 def backfill(spark: SparkSession, feeds: Feeds, root: str, chunk_days: int | None = None,
@@ -185,7 +180,7 @@ def daily_load(spark: SparkSession, feeds: Feeds, root: str, batch_date: dt.date
     result = outcome.load_log.first()
     if not result["loaded"]:
         raise BatchFailed(batch_date, result["reasons"])
-    wh.commit(outcome, replace_dates=dates)
+    wh.commit(outcome)
     return wh.facts().filter(F.col("_load_date") == F.lit(batch_date))
 
 

@@ -1,26 +1,29 @@
 """Mart views, CSV files and raw-value checks on small rows made up for the tests."""
 
+import datetime as dt
 import tempfile
 
 import golden
 from tallyhouse.functions import expressions as X
 from tallyhouse.operators.quality import check_column_types, check_foreign_keys
-from tallyhouse.plans import marts, replay
+from tallyhouse.plans import marts
+from tallyhouse.plans.warehouse import backfill, daily_load
 from tallyhouse.sources import catalog
 from tallyhouse.sources.files import read_csv_text, write_csv
 
 
 def test_mart_views_equal_the_marts(spark):
-    feeds = golden.feeds(spark)
-    out = replay.run(feeds.order_feed, feeds.customer_feed, replay.initial_state(feeds.prior_customer_dim, feeds.prior_product_dim),
-                     replay.batch_dates(feeds.order_feed, feeds.customer_feed))
     root = tempfile.mkdtemp(prefix="views-")
-    tables = {"fact_sales": out.facts, **{n: getattr(out, n) for n in ("dim_date", "dim_customer", "dim_product", "dim_geography")}}
-    for name, table in tables.items():
-        table.write.parquet(f"{root}/{name}")
-        tables[name] = spark.read.parquet(f"{root}/{name}")
-    catalog.register_tables(spark, "golden_dwh", {name: f"{root}/{name}" for name in tables})
-    views = {n.split(".")[1]: spark.table(n) for n in catalog.publish_views(spark, "golden_dwh", "golden_marts")}
+    wh = backfill(spark, golden.feeds(spark), root)
+    catalog.publish_warehouse(spark, root, "golden_dwh")
+    names = catalog.publish_views(spark, "golden_dwh", "golden_marts")
+    # The views were made before this load and must show it.
+    later = golden.feeds(spark, orders=golden.order_rows("20230301", golden.ORDERS[:3]),
+                         customers=golden.customer_rows("20230301", [("CUST-0001", "Ada Reed", "Trade")]))
+    daily_load(spark, later, root, dt.date(2023, 3, 1))
+    assert wh.facts().count() == 7
+    views = {n.split(".")[1]: spark.table(n) for n in names}
+    tables = {n: wh.table(n) for n in ("fact_sales", "dim_date", "dim_customer", "dim_product", "dim_geography")}
     facts = tables["fact_sales"]
     queries = {"monthly_sales": marts.monthly_sales(facts, *(tables[n] for n in ("dim_date", "dim_product", "dim_geography"))),
                "customer_ltv": marts.customer_ltv(facts, tables["dim_customer"]),

@@ -1,6 +1,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 import golden
@@ -32,6 +33,30 @@ def test_resume_after_stop_equals_one_run(spark):
         assert sorted(map(tuple, resumed.table(name).collect())) == sorted(map(tuple, whole.table(name).collect()))
 
 
+def test_a_stop_before_the_log_rows_leaves_no_trace(spark, monkeypatch):
+    names = ("fact_sales", "dim_customer", "dim_product", "dim_geography", "dim_date", "quality_gate", "orphans",
+             "customer_changes", "product_changes")
+
+    def content(wh):
+        return {n: sorted(map(str, wh.table(n).collect())) for n in names}
+
+    def stopped(job, *args):
+        with monkeypatch.context() as m:
+            m.setattr(Warehouse, "_record", lambda *_: (_ for _ in ()).throw(InterruptedError()))
+            with pytest.raises(InterruptedError):
+                job(*args)
+
+    feeds, root = golden.feeds(spark), tempfile.mkdtemp(prefix="wh-")
+    stopped(backfill, spark, feeds, root)
+    assert Warehouse(spark, root).facts().count() == 0
+    wh = backfill(spark, feeds, root)
+    once = content(wh)
+    assert {n: len(once[n]) for n in ("fact_sales", "orphans", "quality_gate", "dim_customer")} == {
+        "fact_sales": 4, "orphans": 1, "quality_gate": 3, "dim_customer": 3}
+    stopped(batch_rerun, spark, feeds, root, dt.date(2023, 2, 28), feeds.order_feed.limit(1))
+    assert content(wh) == once
+
+
 def test_rerun_replaces_only_its_date(spark):
     day = "20230228"
     nxt = golden.order_rows("20230301", golden.ORDERS[:2])
