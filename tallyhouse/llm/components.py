@@ -27,7 +27,7 @@ def components(edges: DataFrame) -> DataFrame:
         both = links.unionByName(links.select(F.col("y").alias("x"), F.col("x").alias("y")))
         least = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("low"))
         hung = (links.select(F.col("y").alias("x"), F.col("x").alias("up")).join(least, "x")
-                .select(F.col("up").alias("x"), F.col("low").alias("y")).distinct())
+                .select(F.col("up").alias("x"), F.col("low").alias("y")))  # at most one row a link, so repeats may stay
         least = hung.groupBy("x").agg(F.min("y").alias("low"))
         pairs = hung.join(least, "x")
         links = keep(pairs.select(F.col("y").alias("x"), F.col("low").alias("y"))
