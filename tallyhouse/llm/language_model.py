@@ -115,7 +115,7 @@ def _count_contexts(shared):
     return run
 
 
-def _update(shared):
+def _update(shared, tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [np.stack([b.column(i).to_numpy() for i in range(3)]) for b in batches]
         if not rows:
@@ -139,10 +139,26 @@ def _update(shared):
                     np.add.at(gradient, f, error)
             squares += gradient ** 2
             weights += RATE * gradient / np.sqrt(squares)
-        yield pa.record_batch([pa.array([total]), pa.array([weights.astype("<f4").tobytes()])], ["weight", "weights"])
+        change = (weights - shared.value) * np.float32(total / tokens)
+        rows = np.flatnonzero(change.any(axis=1))
+        yield _changes({int(r): change[r] for r in rows})
     return run
 
 
+def _changes(rows: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(list(rows), pa.int32()), pa.array([x.astype("<f4").tobytes() for x in rows.values()],
+                                                                       pa.binary())], ["row", "change"])
+
+
+def _add_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One sum for each row of the weights, of which there is a fixed number."""
+    sums = {}
+    for batch in batches:
+        for row, change in zip(batch.column("row").to_pylist(), batch.column("change").to_pylist()):
+            sums[row] = sums.get(row, np.float32(0)) + np.frombuffer(change, "<f4")
+    yield _changes(sums)
+
+
 def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, table = shared.value, []
@@ -174,8 +190,8 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     counts = keep(texts.mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")),
                   "words")
     whole = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(LISTED).toPandas()  # LISTED rows at most
-    hashes, count = top["word"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.int64)
+    top = counts.orderBy(F.desc("count"), "word").limit(LISTED).toArrow()  # LISTED rows at most
+    hashes, count = top["word"].to_numpy().astype(np.int64).view(np.uint64), top["count"].to_numpy().astype(np.int64)
     if not len(hashes):
         hashes, count = np.array([END]), np.array([0])
     outcome = np.minimum(np.arange(len(hashes)), OUTCOMES - 1)
@@ -189,10 +205,14 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     weights = np.zeros((2 * BUCKETS + PAIR_BUCKETS, CLASSES + OUTCOMES), np.float32)
     for _ in range(ROUNDS):
         shared = spark.sparkContext.broadcast(weights)
-        parts = seen.repartition(PARTS, "context").mapInArrow(_update(shared), "weight double, weights binary").collect()  # PARTS rows
-        if parts:
-            total = sum(p.weight for p in parts)
-            weights = sum(np.frombuffer(p.weights, "<f4").reshape(weights.shape) * np.float32(p.weight / total) for p in parts)
+        changes = seen.repartition(PARTS, "context").mapInArrow(_update(shared, max(model.tokens, 1)), "row int, change binary")
+        # Sorted, so that the sums don't depend on which part ends first.  The driver gets one row for each of the weights' rows.
+        moved = changes.repartition(PARTS, "row").sortWithinPartitions("row", "change").mapInArrow(
+            _add_changes, "row int, change binary").toArrow()
+        weights = weights.copy()
+        for row, change in zip(moved["row"].to_pylist(), moved["change"].to_pylist()):
+            weights[row] += np.frombuffer(change, "<f4")
+        shared.unpersist()
     model.weights = weights
     return model, counts
 
