@@ -22,11 +22,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tables import keep
-from tallyhouse.llm.words import WordBatch, slices
+from tallyhouse.llm.words import BLANKS, WordBatch, slices
 
 NO_ID = np.iinfo(np.int64).min
 # Pieces of text whose ids a worker remembers.
 REMEMBERED = 1_000_000
+# Pieces that are encoded as one text.
+CHAIN = 1024
+# The blanks that part words, as bytes.
+SPLITS = tuple(bytes([ord(c)]) for c in BLANKS)
 # White space outside ASCII, which the tokenizer joins with the blanks beside it.
 WIDE_BLANKS = re.compile("[" + "".join(map(chr, [
     0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])) + "]")
@@ -64,15 +68,40 @@ class Encoder:
 
     def __init__(self, path: str, end_id: int):
         self.tokenizer, self.end_id, self.known = _tokenizer(path), end_id, {}
+        # A byte-level vocabulary writes each byte of a token as one character.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.widths[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def pieces(self, keys: list[bytes]) -> list[np.ndarray]:
         new = [k for k in keys if k not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
             self.known, new = {}, keys
-        encoded = self.tokenizer.encode_batch_fast([k.decode() for k in new], add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, np.uint32) for e in encoded)))
+        # Blanks at both sides of a seam would be joined, and so would words: only a word before a blank makes a seam.
+        chained = [k[:1] in SPLITS and k[-1:] not in SPLITS and (k.isascii() or not WIDE_BLANKS.search(k.decode()))
+                   for k in new]
+        rows = [i for i, c in enumerate(chained) if c]
+        for low in range(0, len(rows), CHAIN):
+            self.chain([new[i] for i in rows[low:low + CHAIN]])
+        self.single([k for k, c in zip(new, chained) if not c])
         return [self.known[k] for k in keys]
 
+    def single(self, keys: list[bytes]) -> None:
+        """Encode each piece by itself."""
+        encoded = self.tokenizer.encode_batch_fast([k.decode() for k in keys], add_special_tokens=False)
+        self.known.update(zip(keys, (np.array(e.ids, np.uint32) for e in encoded)))
+
+    def chain(self, keys: list[bytes]) -> None:
+        """Encode pieces as one text, which costs less, and part the ids where the pieces end."""
+        ids = np.array(self.tokenizer.encode_batch_fast([b"".join(keys).decode()], add_special_tokens=False)[0].ids, np.uint32)
+        reached, ends = np.cumsum(self.widths[ids]), np.cumsum([len(k) for k in keys])
+        cuts = np.searchsorted(reached, ends)
+        if len(ids) == 0 or reached[-1] != ends[-1] or (reached[cuts] != ends).any():
+            self.single(keys)  # this tokenizer changes texts, or joins pieces
+            return
+        cuts = (cuts + 1).tolist()
+        self.known.update((k, ids[a:b]) for k, a, b in zip(keys, [0, *cuts], cuts))
+
     def encode(self, words: WordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with the end id, and how many each text has."""
         # A text is cut after each word, and at its end; the cut at a text's end stands for the end id, too.
