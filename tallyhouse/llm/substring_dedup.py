@@ -87,8 +87,12 @@ def repeated_windows(docs: DataFrame, length: int = 50) -> DataFrame:
     windows = keep(texts.join(seeds, "doc_id").mapInArrow(
         _windows(length), "doc_id long, start int, anchor long, window long"), "windows")
     earliest = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    return windows.join(earliest.where("low < high"), ["anchor", "window"]).where("doc_id > low").groupBy("doc_id").agg(
-        F.collect_list("start").alias("starts"))
+    # Joined on another form of the same keys: both sides are then shuffled for the join, which lets Spark split the rows
+    # of a passage that very many documents share.
+    both = F.col("anchor").bitwiseXOR(F.col("window")).alias("both")
+    earliest = earliest.where("low < high").select("anchor", both, "low")
+    return windows.select("doc_id", "start", "anchor", both).join(earliest, ["anchor", "both"]).where("doc_id > low").groupBy(
+        "doc_id").agg(F.collect_list("start").alias("starts"))
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
