@@ -17,6 +17,9 @@ from tallyhouse.operators.numbering import count_smaller, number_rows
 # Product categories that get a column of their own in the regional cross-tab.
 PIVOT_CATEGORIES = ["Electronics", "Home", "Office", "Outdoor"]
 # Rank limits of the revenue concentration report.
+# What tells one sale from another; files and load dates do not.
+SALE_COLUMNS = ["order_id", "order_date_key", "ship_date_key", "customer_key", "product_key", "geo_key", "ship_mode", "quantity",
+                "sales", "discount", "profit"]
 CONCENTRATION_BANDS = [1, 10, 100, 1000, 10000]
 
 
@@ -245,3 +248,32 @@ def mart_consistency_check(facts: DataFrame, monthly: DataFrame, ltv: DataFrame,
             .unionByName(sums(monthly, "monthly_sales", "total_revenue", "total_profit", "units_sold"))
             .unionByName(sums(ltv, "customer_ltv", "lifetime_revenue", "lifetime_profit", "total_units"))
             .unionByName(sums(products, "product_performance", "total_revenue", "total_profit", "units_sold")))
+
+
+def deduplicated_sales(facts: DataFrame) -> DataFrame:
+    """One row per sale: facts that agree in all of ``SALE_COLUMNS`` are copies of one received line.
+
+    NULL equals NULL.  ``first_load_date`` is that of the earliest copy, and ``copies`` counts them.
+    """
+    return facts.groupBy(*SALE_COLUMNS).agg(F.min("_load_date").alias("first_load_date"), F.count(F.lit(1)).alias("copies"))
+
+
+def bought_together(facts: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than chance would have it.
+
+    Repeated lines of an order count once, and facts without an order id are left out.  ``lift`` is 1
+    for products that meet as often as independent ones would.
+    """
+    lines = facts.where("order_id != ''").select("order_id", "product_key")
+    baskets = lines.join(dim_product.select("product_key", "product_id"), "product_key").select("order_id", "product_id").distinct()
+    # An order has a few lines, so its pairs are few, too.
+    pairs = (baskets.withColumnRenamed("product_id", "product_a")
+             .join(baskets.withColumnRenamed("product_id", "product_b"), "order_id").where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    every = baskets.select(F.count_distinct("order_id")).scalar()
+    for side in "ab":
+        pairs = pairs.join(orders.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")),
+                           f"product_{side}")
+    lift = F.col("orders_together").cast("double") * every / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

@@ -37,6 +37,19 @@ def built_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(spark, _BUILT[key])
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table of its own and make it the session's view ``name``.
+
+    The view moves to the new table only once that is complete, so a job that fails leaves
+    the former one in place.
+    """
+    path = S.scratch_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    stored.createOrReplaceTempView(name)
+    return stored
+
+
 def _tables(wh: Warehouse) -> dict[str, DataFrame]:
     return {n: wh.table(n) for n in ("dim_date", "dim_customer", "dim_product", "dim_geography", "fact_sales")}
 
@@ -223,7 +236,8 @@ def mart_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def scd2_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     wh = built_warehouse(spark, folder)
-    return H.scd2_customer_history(read_feeds(spark, folder).prior_customer_dim, wh.table("customer_changes"))
+    history = H.scd2_customer_history(read_feeds(spark, folder).prior_customer_dim, wh.table("customer_changes"))
+    return _stored(history, "customer_history")
 
 
 def scd2_product_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,13 +289,13 @@ def source_validate(spark: SparkSession, folder: str) -> DataFrame:
 def stage_orders(spark: SparkSession, folder: str, batch_date: dt.date | None = None) -> DataFrame:
     """Stage one batch date's order lines (default: the latest batch date)."""
     d = batch_date or latest_batch_date(spark, folder)
-    return P.stage_orders(read_feeds(spark, folder).order_feed, d)
+    return _stored(P.stage_orders(read_feeds(spark, folder).order_feed, d), "staged_orders")
 
 
 def stage_customers(spark: SparkSession, folder: str, batch_date: dt.date | None = None) -> DataFrame:
     """Stage one batch date's customer rows (default: the latest batch date)."""
     d = batch_date or latest_batch_date(spark, folder)
-    return P.stage_customers(read_feeds(spark, folder).customer_feed, d)
+    return _stored(P.stage_customers(read_feeds(spark, folder).customer_feed, d), "staged_customers")
 
 
 def date_key_lenient(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,11 +311,11 @@ def duplicate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return P.order_line_quarantine(read_feeds(spark, folder).order_feed)
+    return _stored(P.order_line_quarantine(read_feeds(spark, folder).order_feed), "quarantined_orders")
 
 
 def customer_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return P.customer_row_quarantine(read_feeds(spark, folder).customer_feed)
+    return _stored(P.customer_row_quarantine(read_feeds(spark, folder).customer_feed), "quarantined_customers")
 
 
 def batch_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,3 +396,16 @@ def rerun_idempotence_check(spark: SparkSession, folder: str) -> DataFrame:
         diff = b.exceptAll(a).count() + a.exceptAll(b).count()
         rows.append((t, b.count(), a.count(), diff))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, changed_rows bigint")
+
+
+# ---- sales counted once, and products bought together ---------------------------------------
+
+def deduplicated_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts with each sale once, however often its line was received."""
+    return _stored(A.deduplicated_sales(built_warehouse(spark, folder).facts()), "deduplicated_sales")
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift."""
+    wh = built_warehouse(spark, folder)
+    return A.bought_together(wh.facts(), wh.table("dim_product"))
