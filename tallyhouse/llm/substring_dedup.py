@@ -86,6 +86,8 @@ def repeated_windows(docs: DataFrame, length: int = 50) -> DataFrame:
     seeds = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     windows = keep(texts.join(seeds, "doc_id").mapInArrow(
         _windows(length), "doc_id long, start int, anchor long, window long"), "windows")
+    # With the window's own hash, half of the anchor's is enough to tell passages apart.
+    windows = windows.withColumn("anchor", F.shiftright("anchor", 32).cast("int"))
     earliest = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     # Joined on another form of the same keys: both sides are then shuffled for the join, which lets Spark split the rows
     # of a passage that very many documents share.
