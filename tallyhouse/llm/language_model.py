@@ -136,7 +136,9 @@ def _update(shared, tokens: int):
                 error = np.concatenate([in_class - np.exp(by_class) * in_class.sum(axis=1, keepdims=True), (
                     part - np.exp(by_word) * in_class[:, :, None]).reshape(-1, OUTCOMES)], axis=1) / total
                 for f in features(here):
-                    np.add.at(gradient, f, error)
+                    order = np.argsort(f, kind="stable")
+                    used, first = np.unique(f[order], return_index=True)
+                    gradient[used] += np.add.reduceat(error[order], first)
             squares += gradient ** 2
             weights += RATE * gradient / np.sqrt(squares)
         change = (weights - shared.value) * np.float32(total / tokens)
