@@ -1,7 +1,8 @@
 """Quality rules for documents, among them how far a text's make-up is from that of its language.
 
 The reference of a language is the mean make-up of all its documents: how often each class of
-characters and each of the language's commonest words occurs.
+characters and each of the language's commonest words occurs.  How far common words may be from it
+follows from how far those of the language's documents are.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from tallyhouse.llm.tables import keep
 from tallyhouse.llm.words import BLANKS, word_array
 
 # Classes of characters that a text has few of; blanks, letters outside ASCII and all others are counted besides.
-CLASSES = {"capital": "A-Z", "symbol": "#*$%&|<>"}
+CLASSES = {"capital": "A-Z", "symbol": "#*$%&|<>", "digit": "0-9", "mark": r"!\"'()+,\-./:;=?@\[\\\]\^_`{}~"}
 # The commonest words of each language in running text.
 COMMON_WORDS = {
     "en": ["the", "of", "and", "to", "a", "in", "is", "that", "it", "was", "for", "on", "are", "with", "as", "be", "at",
@@ -101,7 +102,32 @@ def measured(docs: DataFrame) -> DataFrame:
         shares(classes, F.length("text")).alias("classes"), shares(F.col("common"), F.col("n_words")).alias("common"))
 
 
+def word_distance() -> Column:
+    """How far a row's shares of common words are from its language's reference."""
+    return jensen_shannon(F.col("common"), F.slice("usual_common", F.lit(1), F.size("common")))
+
+
 def references(rows: DataFrame, least_words: int) -> DataFrame:
+    """What is usual in each language's documents of ``least_words`` or more words; one row a language.
+
+    Besides the mean shares this has ``wordless``, the distance of a text without common words, and
+    ``most_scaled``, the largest usual distance times the root of the number of words.  The fewer words a text
+    has, the further chance takes its shares from the mean, and that product takes this out.
+    """
+    usual = keep(mean_shares(rows, least_words), "usual")  # a row a language, five at most
+    near = rows.where(F.col("n_words") >= least_words).join(F.broadcast(usual), F.col("lang") == F.col("usual_lang"))
+    # Rounded and capped, so that there are few different values to count.
+    scaled = F.round(F.least(word_distance() * F.sqrt("n_words"), F.lit(20.0)), 3)
+    middle, upper = (F.percentile("scaled", F.lit(p)) for p in (0.5, 0.75))
+    limits = near.select("lang", scaled.alias("scaled")).groupBy("lang").agg(
+        (middle + 4 * (upper - middle)).alias("most_scaled"))
+    width = F.when(F.col("usual_lang") == "?", 1).otherwise(F.size("usual_common"))
+    none = F.transform(F.sequence(F.lit(1), width), lambda i: F.when(i == width, 1.0).otherwise(0.0))
+    return usual.join(F.broadcast(limits), F.col("lang") == F.col("usual_lang")).drop("lang").withColumn(
+        "wordless", jensen_shannon(none, F.slice("usual_common", F.lit(1), width)))
+
+
+def mean_shares(rows: DataFrame, least_words: int) -> DataFrame:
     """The mean shares of each language's documents of ``least_words`` or more words; one row a language."""
     widths = {"classes": len(CLASSES) + 3, "common": 1 + max(map(len, COMMON_WORDS.values()))}
     sums = rows.where(F.col("n_words") >= least_words).groupBy("lang").agg(F.count("*").alias("n"), *(
@@ -113,23 +139,25 @@ def references(rows: DataFrame, least_words: int) -> DataFrame:
 
 
 def verdicts(rows: DataFrame, usual: DataFrame, least_words: int = 50, most_repeated: int = 50,
-             least_to_compare: int = 50, most_class_distance: float = 0.3, most_word_distance: float = 0.6) -> DataFrame:
+             least_to_compare: int = 50, most_class_distance: float = 0.3) -> DataFrame:
     """``rows`` of ``measured`` with ``class_distance``, ``word_distance``, ``base_failed`` and ``kept``.
 
     A document fails the base rules if it has fewer than ``least_words`` words, or more than
     ``most_repeated`` percent of them in repeated runs of three.  It is rejected as well if its
-    characters or common words are further from its language's reference than the given
-    Jensen-Shannon distances; a text shorter than ``least_to_compare`` words isn't compared.
+    characters are further from its language's reference than ``most_class_distance``, if it has none of
+    the language's common words, or if their distance is over half of such a text's and unusual for its length.
+    A text shorter than ``least_to_compare`` words isn't compared.
     """
     rows = rows.join(F.broadcast(usual), F.col("lang") == F.col("usual_lang"), "left")  # a row a language, five at most
-    width = F.size("common")
+    # A hair less, as a text without common words has just that distance.
+    most = F.least(F.greatest(F.col("wordless") / 2, F.col("most_scaled") / F.sqrt("n_words")), F.col("wordless") - 1e-9)
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     far = (F.col("n_words") >= least_to_compare) & (
         (F.coalesce("class_distance", F.lit(0.0)) > most_class_distance)
-        | (F.coalesce("word_distance", F.lit(0.0)) > most_word_distance))
+        | F.coalesce((F.col("word_distance") > 0) & (F.col("word_distance") > most), F.lit(False)))
     return rows.withColumns({
         "class_distance": jensen_shannon(F.col("classes"), F.col("usual_classes")),
-        "word_distance": jensen_shannon(F.col("common"), F.slice("usual_common", F.lit(1), width)),
+        "word_distance": word_distance(),
         "base_failed": failed}).withColumn("kept", ~F.col("base_failed") & ~far)
 
 
