@@ -1,8 +1,8 @@
 """Find benchmark items in documents, also where numbers and names were exchanged.
 
 Numbers, names and units are replaced with typed placeholders, which turns a text into a
-template.  Windows of templates are joined by hash.  Where they agree, each value of the item
-must stand for one value of the document throughout.
+template.  Windows of templates are joined by hash.  In a stretch where they agree, each value of the
+item must stand for one value of the document.
 """
 
 from __future__ import annotations
@@ -49,7 +49,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, length: int = 8, least_windows:
 
     A leak is a stretch of a document that follows an item's template over ``least_windows`` windows of
     ``length`` words (over all windows of an item that has fewer) and in which each number, name or
-    unit of the item has one counterpart.  ``n_changed`` counts the values that differ.  Windows made mostly of
+    unit of the item has one counterpart.  A value that changes its counterpart ends the stretch, not the match, and
+    windows that agree word for word count together.  ``n_changed`` counts the values that differ.  Windows made mostly of
     placeholders count for nothing.  Items shorter than a window, NULL texts and rows without an id match nothing.
     """
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
@@ -76,18 +77,50 @@ def leaks(docs: DataFrame, benchmark: DataFrame, length: int = 8, least_windows:
     # Only documents with a long enough match are read again, for their values.
     suspects = texts.join(runs.select("doc_id").distinct(), "doc_id").select(
         "doc_id", word_array(values(F.col("text"))).alias("doc_values"))
-    pairs = found.join(runs.select("doc_id", "item", "shift", "n_windows"), ["doc_id", "item", "shift"]).join(suspects, "doc_id")
-    slots = pairs.select("doc_id", "item", "item_id", "shift", "n_windows", F.explode(F.arrays_zip(
+    pairs = found.join(runs.select("doc_id", "item", "shift", "needed"), ["doc_id", "item", "shift"]).join(suspects, "doc_id")
+    slots = F.filter(F.transform(F.arrays_zip(
         F.col("words").alias("word"), F.col("item_values").alias("was"),
-        F.slice("doc_values", F.col("place") + 1, length).alias("now"))).alias("slot"))
-    slots = slots.withColumn("was", F.when(F.col("slot.word").startswith("<"), F.col("slot.was")))
-    one = slots.groupBy("doc_id", "item", "item_id", "shift", "n_windows", "was").agg(
-        F.min("slot.now").alias("low"), F.max("slot.now").alias("high"))
-    changed = F.col("was").isNotNull() & (F.col("was") != F.col("low"))
-    return one.groupBy("doc_id", "item", "item_id", "shift", "n_windows").agg(
-        F.bool_and(F.col("was").isNull() | (F.col("low") == F.col("high"))).alias("consistent"),
-        F.count_if(changed).alias("n_changed")).where("consistent").groupBy("doc_id", "item_id").agg(
-        F.max("n_windows").alias("n_windows"), F.min_by("n_changed", -F.col("n_windows")).alias("n_changed"))
+        F.slice("doc_values", F.col("place") + 1, length).alias("now")), lambda s, i: F.when(s.word.startswith("<"), F.struct(
+            s.was.alias("was"), (F.col("item_place") + i).alias("at"), s.now.alias("now")))), lambda s: s.isNotNull())
+    # A group has no more rows than its item has windows.
+    matches = pairs.select("doc_id", "item", "item_id", "shift", "needed", "item_place", slots.alias("slots")).groupBy(
+        "doc_id", "item", "item_id", "shift", "needed").agg(
+        F.collect_list("item_place").alias("places"),
+        F.count_if(~F.exists("slots", lambda s: s.was != s.now)).alias("n_same"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("slots")))).alias("slots"))
+    return _best_stretch(matches, length).where("best.n_windows >= needed").groupBy("doc_id", "item_id").agg(
+        F.max("best").alias("best")).select("doc_id", "item_id", "best.n_windows", (-F.col("best.unchanged")).alias("n_changed"))
+
+
+def _best_stretch(matches: DataFrame, length: int) -> DataFrame:
+    """``matches`` with ``best``: the windows and changes of the longest stretch without contradictions.
+
+    ``places`` are the item's windows that the document follows, ``n_same`` of them word for word, and
+    ``slots`` their values, sorted by what the item has.  Windows that agree word for word never contradict each other.
+    """
+    def clash(s: Column, i: Column) -> Column:
+        before = F.get("slots", i - 1)
+        return F.when((before.was == s.was) & (before.now != s.now), F.struct(before["at"].alias("first"), s["at"].alias("second")))
+
+    matches = matches.withColumn("clashes", F.filter(F.transform("slots", clash), lambda c: c.isNotNull()))
+    # A stretch ends before the second place of a clash, and starts after the first one of each clash before that.
+    ends = F.concat(F.transform("clashes", lambda c: c.second), F.array(F.lit(2**31 - 1)))
+    matches = matches.withColumn("stretches", F.transform(ends, lambda end: F.struct(F.coalesce(F.array_max(F.transform(
+        F.filter("clashes", lambda c: c.second < end), lambda c: c.first)), F.lit(-1)).alias("after"), end.alias("end"))))
+    matches = matches.withColumn("stretches", F.transform("stretches", lambda r: F.filter(
+        "places", lambda p: (p > r.after) & (p + length <= r.end))))
+
+    def changed(places: Column) -> Column:
+        inside = F.filter("slots", lambda s: (s.was != s.now) & F.exists(
+            places, lambda p: (p <= s["at"]) & (s["at"] < p + length)))
+        return F.size(F.array_distinct(F.transform(inside, lambda s: s.was)))
+
+    def result(n: Column, n_changed: Column) -> Column:
+        return F.struct(n.cast("long").alias("n_windows"), (-n_changed).cast("long").alias("unchanged"))
+
+    return matches.withColumn("best", F.array_max(F.concat(
+        F.transform("stretches", lambda places: result(F.size(places), changed(places))),
+        F.array(result(F.col("n_same"), F.lit(0))))))
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
