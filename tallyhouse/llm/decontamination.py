@@ -16,32 +16,60 @@ from tallyhouse.llm.words import word_array
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "ft", "miles", "mg", "g", "kg", "lb", "pounds", "tons", "ml",
          "l", "litres", "liters", "seconds", "minutes", "hours", "days", "weeks", "years", "percent", "dollars", "euros",
          "cents", "degrees")
-# Marks the first letter of a name; no text has it after cleaning.
-NAME = "\x01"
+# Mark the first letter of a name, and of a capitalised word that starts a sentence or line, which may be a name.
+# No text has them after cleaning.
+NAME, FIRST = "\x01", "\x02"
 
 
 def values(text: Column) -> Column:
-    """The text's words without punctuation, one blank between them; names carry a mark."""
+    """The text's words without punctuation, one blank between them; names and first words carry a mark.
+
+    A number keeps the separators between its digits, so that it stays one word.
+    """
+    text = F.translate(text, NAME + FIRST, "  ")
     named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})", NAME)
-    return F.regexp_replace(F.regexp_replace(named, rf"[^\p{{L}}\p{{N}}\s{NAME}]+", " "), r"\s+", " ")
+    named = F.regexp_replace(named, rf"(?<![\p{{L}}\p{{N}}{NAME}])(?=\p{{Lu}}\p{{Ll}})", FIRST)
+    inner = ".,:/'’"
+    blank = rf"[^\p{{L}}\p{{N}}\s{NAME}{FIRST}{inner}]+|(?<!\p{{N}})[{inner}]|[{inner}](?!\p{{N}})"
+    return F.regexp_replace(F.regexp_replace(named, blank, " "), r"\s+", " ")
 
 
 def template(cleaned: Column) -> Column:
-    """``cleaned`` in small letters with placeholders for numbers, the units after them, and names."""
+    """``cleaned`` in small letters with placeholders for numbers, the units after them, and names; first words keep their mark."""
     numbers = F.regexp_replace(cleaned, r"(?<![^ ])\p{N}[^ ]*", "<number>")
     units = F.regexp_replace(numbers, rf"(?<=<number> )(?:{'|'.join(UNITS)})(?![^ ])", "<unit>")
     return F.lower(F.regexp_replace(units, f"{NAME}[^ ]+", "<name>"))
 
 
+def readings(marked: Column) -> tuple[Column, Column]:
+    """The words of a template with its first words as they are, and with them as names."""
+    return word_array(F.translate(marked, FIRST, "")), word_array(F.regexp_replace(marked, f"{FIRST}[^ ]+", "<name>"))
+
+
+def _plain(cleaned: Column) -> Column:
+    """The words of ``cleaned`` without marks, in small letters."""
+    return word_array(F.lower(F.translate(cleaned, NAME + FIRST, "")))
+
+
+def _hashes(words: str, length: int) -> Column:
+    """A hash of each window of the column ``words``; NULL if it has fewer words."""
+    places = F.sequence(F.lit(0), F.greatest(F.size(words) - length, F.lit(0)))
+    return F.when(F.size(words) >= length, F.transform(
+        places, lambda i: F.xxhash64(*(F.get(F.col(words), i + d) for d in range(length)))))
+
+
 def _windows(texts: DataFrame, key: str, length: int) -> DataFrame:
-    """``key``, ``place`` and ``window`` (a hash) of all template windows."""
-    words = texts.select(key, template(values(F.coalesce("text", F.lit("")))).alias("template")).select(
-        key, word_array(F.col("template")).alias("words"))
-    hashes = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - length, F.lit(0))),
-                         lambda i: F.xxhash64(*(F.get(F.col("words"), i + d) for d in range(length))))
-    hashes = words.select(key, F.when(F.size("words") >= length, hashes).alias("hashes"))
+    """``key``, ``place`` and ``window`` (a hash) of all template windows, in both readings where they differ."""
+    marked = texts.select(key, template(values(F.coalesce("text", F.lit("")))).alias("template"))
+    plain, named = readings(F.col("template"))
+    words = marked.select(key, plain.alias("plain"), named.alias("named"))
+    hashes = words.select(key, _hashes("plain", length).alias("plain"), _hashes("named", length).alias("named"))
+    both = F.arrays_zip("plain", "named")
     # The outer form: for the other one Spark adds a filter that computes the hashes once more.  NULLs match nothing.
-    return hashes.select(key, F.posexplode_outer("hashes").alias("place", "window"))
+    placed = hashes.select(key, F.posexplode_outer(both).alias("place", "window"))
+    return placed.select(key, "place", F.explode(F.when(
+        F.col("window.plain") == F.col("window.named"), F.array("window.plain")).otherwise(
+        F.array("window.plain", "window.named"))).alias("window"))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, length: int = 8, least_windows: int = 5) -> DataFrame:
@@ -55,39 +83,41 @@ def leaks(docs: DataFrame, benchmark: DataFrame, length: int = 8, least_windows:
     """
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     items = items.select("item_id", values(F.col("text")).alias("value")).withColumn("template", template(F.col("value")))
-    items = items.select(F.xxhash64("item_id", "value").alias("item"), "item_id", word_array(F.col("value")).alias("values"),
-                         word_array(F.col("template")).alias("words")).where(F.size("words") >= length)
+    plain, named = readings(F.col("template"))
+    items = items.select(F.xxhash64("item_id", "value").alias("item"), "item_id", _plain(F.col("value")).alias("values"),
+                         word_array(F.col("template")).alias("marked"), F.explode(F.array_distinct(F.array(plain, named))).alias("words"))
     places = F.sequence(F.lit(0), F.size("words") - length)
-    listed = items.select("item", "item_id", "values", "words", F.explode(places).alias("item_place"))
+    listed = items.where(F.size("words") >= length).select("*", F.explode(places).alias("item_place"))
     part = F.slice("words", F.col("item_place") + 1, length)
     literal = F.size(F.filter(part, lambda w: ~w.startswith("<")))
     listed = keep(listed.where(2 * literal >= length).select(
         "item", "item_id", "item_place", F.slice("values", F.col("item_place") + 1, length).alias("item_values"),
-        part.alias("words"), F.xxhash64(*(F.get(F.col("words"), F.col("item_place") + d) for d in range(length))).alias("window")),
-        "items")
-    wanted = listed.groupBy("item").agg(F.least(F.count("*"), F.lit(least_windows)).alias("needed"))
+        F.slice("marked", F.col("item_place") + 1, length).alias("words"),
+        F.xxhash64(*(F.get(F.col("words"), F.col("item_place") + d) for d in range(length))).alias("window")).distinct(), "items")
+    wanted = listed.groupBy("item").agg(F.least(F.count_distinct("item_place"), F.lit(least_windows)).alias("needed"))
 
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     hits = _windows(texts, "doc_id", length).join(spread_small(listed.select("window").distinct()), "window", "left_semi")
     hits = keep(hits, "hits")
     found = hits.join(listed, "window").withColumn("shift", F.col("place") - F.col("item_place"))
-    runs = found.groupBy("doc_id", "item", "shift").agg(F.count("*").alias("n_windows")).join(wanted, "item").where(
+    runs = found.groupBy("doc_id", "item", "shift").agg(F.count_distinct("item_place").alias("n_windows")).join(wanted, "item").where(
         "n_windows >= needed")
 
     # Only documents with a long enough match are read again, for their values.
     suspects = texts.join(runs.select("doc_id").distinct(), "doc_id").select(
-        "doc_id", word_array(values(F.col("text"))).alias("doc_values"))
+        "doc_id", _plain(values(F.col("text"))).alias("doc_values"))
     pairs = found.join(runs.select("doc_id", "item", "shift", "needed"), ["doc_id", "item", "shift"]).join(suspects, "doc_id")
     slots = F.filter(F.transform(F.arrays_zip(
         F.col("words").alias("word"), F.col("item_values").alias("was"),
-        F.slice("doc_values", F.col("place") + 1, length).alias("now")), lambda s, i: F.when(s.word.startswith("<"), F.struct(
-            s.was.alias("was"), (F.col("item_place") + i).alias("at"), s.now.alias("now")))), lambda s: s.isNotNull())
+        F.slice("doc_values", F.col("place") + 1, length).alias("now")), lambda s, i: F.when(s.word.startswith("<") | s.word.startswith(FIRST), F.struct(
+            s.was.alias("was"), (F.col("item_place") + i).alias("at"), s.now.alias("now"),
+            s.word.startswith(FIRST).alias("is_first")))), lambda s: s.isNotNull())
     # A group has no more rows than its item has windows.
     matches = pairs.select("doc_id", "item", "item_id", "shift", "needed", "item_place", slots.alias("slots")).groupBy(
         "doc_id", "item", "item_id", "shift", "needed").agg(
-        F.collect_list("item_place").alias("places"),
-        F.count_if(~F.exists("slots", lambda s: s.was != s.now)).alias("n_same"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("slots")))).alias("slots"))
+        F.collect_set("item_place").alias("places"),
+        F.count_distinct(F.when(~F.exists("slots", lambda s: s.was != s.now), F.col("item_place"))).alias("n_same"),
+        F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     return _best_stretch(matches, length).where("best.n_windows >= needed").groupBy("doc_id", "item_id").agg(
         F.max("best").alias("best")).select("doc_id", "item_id", "best.n_windows", (-F.col("best.unchanged")).alias("n_changed"))
 
@@ -96,13 +126,16 @@ def _best_stretch(matches: DataFrame, length: int) -> DataFrame:
     """``matches`` with ``best``: the windows and changes of the longest stretch without contradictions.
 
     ``places`` are the item's windows that the document follows, ``n_same`` of them word for word, and
-    ``slots`` their values, sorted by what the item has.  Windows that agree word for word never contradict each other.
+    ``slots`` their values.  Windows that agree word for word never contradict each other.  A sentence's first word
+    need not be a name, so it contradicts nothing.
     """
+    matches = matches.withColumn("judged", F.sort_array(F.filter("slots", lambda s: ~s.is_first)))
+
     def clash(s: Column, i: Column) -> Column:
-        before = F.get("slots", i - 1)
+        before = F.get("judged", i - 1)
         return F.when((before.was == s.was) & (before.now != s.now), F.struct(before["at"].alias("first"), s["at"].alias("second")))
 
-    matches = matches.withColumn("clashes", F.filter(F.transform("slots", clash), lambda c: c.isNotNull()))
+    matches = matches.withColumn("clashes", F.filter(F.transform("judged", clash), lambda c: c.isNotNull()))
     # A stretch ends before the second place of a clash, and starts after the first one of each clash before that.
     ends = F.concat(F.transform("clashes", lambda c: c.second), F.array(F.lit(2**31 - 1)))
     matches = matches.withColumn("stretches", F.transform(ends, lambda end: F.struct(F.coalesce(F.array_max(F.transform(
