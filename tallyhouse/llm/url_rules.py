@@ -59,14 +59,18 @@ def url_verdicts(pages: DataFrame, aliases: DataFrame, rules: dict[str, str]) ->
     allowed if a rule allows any of its aliases, else blocked if a rule blocks one, else allowed.
     Pages whose URL is NULL or has no host have no aliases.
     """
+    def ruled(rows: DataFrame) -> DataFrame:
+        decision = F.create_map(*(F.lit(x) for item in rules.items() for x in item))[F.col("rule")]
+        return rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("ruled", decision)
+
     judged = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"),
                           address(F.col("url")).alias("address"))
-    decision = F.create_map(*(F.lit(x) for item in rules.items() for x in item))[F.col("rule")]
-    judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("ruled", decision)
     groups = components(aliases.select(address(F.col("url")).alias("a"), address(F.col("target")).alias("b")))
-    judged = judged.join(groups.select(F.col("node").alias("address"), "component"), "address", "left").withColumn(
-        "group", F.coalesce("component", "address"))
+    judged = ruled(judged).join(groups.select(F.col("node").alias("address"), "component"), "address", "left")
+    # All addresses of a group count, also those that no page has.
+    url = F.concat(F.lit("://"), "node")
+    decided = ruled(groups.select("component", host(url).alias("host"), path(url).alias("path"))).where("ruled IS NOT NULL")
     # "allow" comes before "block", so the least decision is the one that counts.
-    shared = judged.where("group IS NOT NULL AND ruled IS NOT NULL").groupBy("group").agg(F.min("ruled").alias("carried"))
-    return judged.join(shared, "group", "left").select(
+    shared = decided.groupBy("component").agg(F.min("ruled").alias("carried"))
+    return judged.join(shared, "component", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", "carried", F.lit("allow")).alias("verdict"))
