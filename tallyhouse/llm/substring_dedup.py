@@ -1,9 +1,9 @@
-"""Remove passages that documents repeat, by seed and extend.
+"""Remove passages that documents repeat.
 
 Of the short word runs in a window the one with the least hash is its anchor, so equal
 windows have equal anchors, and neighbouring windows mostly share theirs.  Documents are
-joined on anchors; around the shared ones the match is extended to both sides, window by
-window, and overlapping windows make up a maximal repeat.
+joined on anchors.  The windows of shared anchors are then matched by their own hashes, and
+overlapping ones that match are removed as one passage.
 """
 
 from __future__ import annotations
