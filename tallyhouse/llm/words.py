@@ -7,6 +7,7 @@ Arrow column with numpy, straight on the UTF-8 bytes, without one Python object
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,6 @@ _RANDOM = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_VALUE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BLANK = np.zeros(256, bool)
-_BLANK[[ord(c) for c in BLANKS]] = True
 _BASE = 0x9E3779B97F4A7C15
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
@@ -34,6 +33,14 @@ def word_array(text: Column) -> Column:
         F.array().cast("array<string>"))
 
 
+@lru_cache
+def byte_table(characters: str) -> np.ndarray:
+    """For each byte whether it is one of the ASCII ``characters``."""
+    table = np.zeros(256, bool)
+    table[[ord(c) for c in characters]] = True
+    return table
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that all bits depend on all bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -64,10 +71,10 @@ class WordBatch:
     positions in ``data``.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool, blanks: str = BLANKS):
         self.data = _LOWER[data] if lower else data
         self.offsets = offsets
-        inside = ~_BLANK[self.data]
+        inside = ~byte_table(blanks)[self.data]
         begins, closes = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         closes[:-1] &= ~inside[1:]
@@ -108,7 +115,8 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, lower: bool) -> Iterator[tuple[pa.RecordBatch, WordBatch]]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, lower: bool,
+           blanks: str = BLANKS) -> Iterator[tuple[pa.RecordBatch, WordBatch]]:
     """Cut Arrow batches into slices of bounded text size, each with the words of ``column``; NULL counts as empty."""
     for batch in batches:
         texts = batch.column(column)
@@ -122,5 +130,5 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, lower: bool) -> Itera
         while at < len(texts):
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
             part = offsets[at:to + 1]
-            yield batch.slice(at, to - at), WordBatch(data[part[0]:part[-1]], part - part[0], lower)
+            yield batch.slice(at, to - at), WordBatch(data[part[0]:part[-1]], part - part[0], lower, blanks)
             at = to
