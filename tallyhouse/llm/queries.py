@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import (decontamination, language_model, mixing, ngram_join, quality, secrets, sharding, substring_dedup,
+from tallyhouse.llm import (decontamination, language_id, language_model, mixing, ngram_join, quality, secrets, sharding, substring_dedup,
                             token_files)
 from tallyhouse.llm.tables import keep
 from tallyhouse.llm.words import word_array
@@ -91,3 +91,12 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard_by_likeness(_table(spark, folder, "documents"), shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; every fifth one, by hash, is held out from training."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    network = language_id.learn(docs.where(~held_out))
+    found = language_id.predict(docs, network)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -115,9 +115,11 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, lower: bool,
-           blanks: str = BLANKS) -> Iterator[tuple[pa.RecordBatch, WordBatch]]:
-    """Cut Arrow batches into slices of bounded text size, each with the words of ``column``; NULL counts as empty."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut Arrow batches into slices of bounded text size, each with the bytes of ``column`` and where its texts start and end.
+
+    NULL counts as empty.
+    """
     for batch in batches:
         texts = batch.column(column)
         if texts.null_count:
@@ -130,5 +132,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, lower: bool,
         while at < len(texts):
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
             part = offsets[at:to + 1]
-            yield batch.slice(at, to - at), WordBatch(data[part[0]:part[-1]], part - part[0], lower, blanks)
+            yield batch.slice(at, to - at), data[part[0]:part[-1]], part - part[0]
             at = to
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str, lower: bool,
+           blanks: str = BLANKS) -> Iterator[tuple[pa.RecordBatch, WordBatch]]:
+    """The slices of ``text_slices``, each with the words of its texts."""
+    for batch, data, offsets in text_slices(batches, column):
+        yield batch, WordBatch(data, offsets, lower, blanks)

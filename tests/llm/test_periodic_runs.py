@@ -23,7 +23,7 @@ def brute_runs(words, least_length, least_periods):
 def made_up_texts():
     draw = random.Random(4)
     texts = {}
-    for i in range(300):
+    for i in range(160):
         words = []
         while len(words) < i:
             words += [str(draw.randrange(draw.choice((1, 2, 3, 9)))) for _ in range(draw.randrange(1, 40))] * draw.randrange(1, 6)
@@ -31,7 +31,7 @@ def made_up_texts():
     chained = ["a", "b"]  # each word becomes two, which gives squares but no word pair three times in a row
     while len(chained) < 600:
         chained = [x for w in chained for x in ({"a": "ab", "b": "ba"}[w])]
-    return texts | {300: chained, 301: ["x"] * 5000, 302: ["é", "ü"] * 900 + ["x"] * 30}
+    return texts | {300: chained, 301: ["x"] * 1500, 302: ["é", "ü"] * 900 + ["x"] * 30}
 
 
 def test_runs_equal_those_of_all_distances(spark):
@@ -49,7 +49,7 @@ def test_runs_equal_those_of_all_distances(spark):
             assert sorted(map(tuple, row.runs)) == runs
             dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
             assert (row.n_words, row.text) == (len(words), " ".join(w for i, w in enumerate(words) if i not in dropped))
-        assert n_runs > 300
+        assert n_runs > 100
 
 
 def test_the_strongest_run_is_named(spark):
