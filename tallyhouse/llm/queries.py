@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import (decontamination, language_id, language_model, mixing, ngram_join, quality, secrets, sharding, substring_dedup,
-                            token_files)
+from tallyhouse.llm import (decontamination, language_id, language_model, mixing, ngram_join, phrases, quality, secrets, sharding,
+                            substring_dedup, token_files)
 from tallyhouse.llm.tables import keep
 from tallyhouse.llm.words import word_array
 from tallyhouse.session import scratch_folder
@@ -100,3 +100,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     network = language_id.learn(docs.where(~held_out))
     found = language_id.predict(docs, network)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than by chance."""
+    return phrases.collocations(_table(spark, folder, "documents"), least=100, longest=5, best=2000)
