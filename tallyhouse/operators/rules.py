@@ -9,12 +9,17 @@ from tallyhouse.functions import expressions as X
 from tallyhouse.schemas import CUSTOMER_LIMITS, CUSTOMER_TEXT_COLUMNS, ORDER_LIMITS, ORDER_TEXT_COLUMNS
 
 
+def _batch_date(feed: DataFrame) -> Column:
+    """The feed's own batch_date, or the one in its file names."""
+    return F.col("batch_date") if "batch_date" in feed.columns else X.batch_date("source_file").alias("batch_date")
+
+
 def order_lines(order_feed: DataFrame) -> DataFrame:
     """Order lines with NULL text read as '', plus their batch date; nothing trimmed or folded."""
     return order_feed.select(
         *[X.text(c).alias(c) for c in ORDER_TEXT_COLUMNS],
         "source_file", "line_no", "landed_at",
-        X.batch_date("source_file").alias("batch_date"),
+        _batch_date(order_feed),
     )
 
 
@@ -23,7 +28,7 @@ def customer_rows(customer_feed: DataFrame) -> DataFrame:
     return customer_feed.select(
         *[X.text(c).alias(c) for c in CUSTOMER_TEXT_COLUMNS],
         "source_file", "line_no", "landed_at",
-        X.batch_date("source_file").alias("batch_date"),
+        _batch_date(customer_feed),
     )
 
 
