@@ -16,12 +16,13 @@ from tallyhouse import session as S
 from tallyhouse.operators import quality as Q
 from tallyhouse.plans import analytics as A
 from tallyhouse.plans import history as H
+from tallyhouse.plans import mart_refresh
 from tallyhouse.plans import marts as M
 from tallyhouse.plans import profiles as P
-from tallyhouse.plans import replay
+from tallyhouse.plans import recovery, replay
 from tallyhouse.plans import synthetic as SY
 from tallyhouse.plans.warehouse import Warehouse, backfill, batch_rerun as rerun_job, daily_load
-from tallyhouse.sources import catalog, files, jdbc
+from tallyhouse.sources import archive, catalog, files, jdbc
 from tallyhouse.sources.feeds import read_feeds
 
 _BUILT: dict[tuple[str, str], str] = {}
@@ -409,3 +410,33 @@ def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products that share orders, with their lift."""
     wh = built_warehouse(spark, folder)
     return A.bought_together(wh.facts(), wh.table("dim_product"))
+
+
+# ---- after the load: late lines, a mart kept current, and an archive --------------------------
+
+def lost_line_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines that the history's loads left out and that can be added to it now."""
+    feeds = read_feeds(spark, folder)
+    return recovery.recover_lost_lines(backfill(spark, feeds, S.scratch_folder(spark, "recovery")), feeds)
+
+
+def incremental_mart_refresh(spark: SparkSession, folder: str, chunk_days: int = 550) -> DataFrame:
+    """The monthly mart, stored once and then changed by what each commit of the history changes.
+
+    Every commit loads ``chunk_days`` calendar days of batch dates, each as if by itself.
+    """
+    root = S.scratch_folder(spark, "refresh")
+    backfill(spark, read_feeds(spark, folder), f"{root}/warehouse", chunk_days,
+             after_commit=lambda wh: mart_refresh.refresh_monthly_mart(wh, f"{root}/monthly_mart"))
+    return mart_refresh.stored_monthly_mart(spark, f"{root}/monthly_mart")
+
+
+def feed_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every line of both feeds by batch date; returns how many rows each date added."""
+    feeds = read_feeds(spark, folder)
+    root = S.scratch_folder(spark, "archive")
+    first, last = replay.batch_dates(feeds.order_feed, feeds.customer_feed).agg(F.min("batch_date"), F.max("batch_date")).first()
+    for name, feed in (("orders", feeds.order_feed), ("customers", feeds.customer_feed)):
+        if first:
+            archive.archive_feed(feed, root, name, first, last)
+    return archive.append_report(spark, root)

@@ -34,6 +34,7 @@ from tallyhouse.functions import expressions as X
 from tallyhouse.operators import rules
 from tallyhouse.operators.calendar import calendar_rows, date_spine
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.schemas import FACT_COLUMNS
 
 EARLIEST = "0001-01-01"
 # Bits of a sale_key below the batch day: room for 2^40 lines per batch date.
@@ -115,11 +116,12 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def run(order_feed: DataFrame, customer_feed: DataFrame, state: State, dates: DataFrame) -> Outcome:
+def run(order_feed: DataFrame, customer_feed: DataFrame, state: State, dates: DataFrame,
+        load_times: DataFrame | None = None) -> Outcome:
     """Apply the batch dates in ``dates`` (a one-column 'batch_date' frame) in ascending order.
 
     ``order_feed`` and ``customer_feed`` may hold rows of other dates; only rows
-    of the given dates take part.
+    of the given dates take part.  ``load_times`` (``batch_date``, ``loaded_at``) replaces the usual load times.
     """
     spark: SparkSession = order_feed.sparkSession
     dates = F.broadcast(dates.select("batch_date").distinct())
@@ -291,14 +293,14 @@ def run(order_feed: DataFrame, customer_feed: DataFrame, state: State, dates: Da
     # ---- dimensions ------------------------------------------------------------------------
     applied_customers = (custs.join(loaded_b, "batch_date", "left_semi")
                          .select("batch_date", "customer_id", "customer_name", "segment").distinct())
-    dim_customer = _pin(_merge_members(
-        state.dim_customer, applied_customers, "customer_id", ["customer_name", "segment"], "customer_key"))
+    dim_customer = _pin(merge_members(
+        state.dim_customer, applied_customers, "customer_id", ["customer_name", "segment"], "customer_key", load_times))
     applied_products = (lines.join(loaded_b, "batch_date", "left_semi")
                         .select("batch_date", "product_id", "product_name", "category", "sub_category").distinct())
-    dim_product = _pin(_merge_members(
+    dim_product = _pin(merge_members(
         state.dim_product, applied_products, "product_id", ["product_name", "category", "sub_category"],
-        "product_key"))
-    dim_geography = _pin(_insert_places(state.dim_geography, lines.join(loaded_b, "batch_date", "left_semi")))
+        "product_key", load_times))
+    dim_geography = _pin(insert_places(state.dim_geography, lines.join(loaded_b, "batch_date", "left_semi")))
     ranges = static.join(loaded_b, "batch_date", "left_semi")
     new_days = calendar_rows(date_spine(ranges))
     dim_date = state.dim_date.unionByName(new_days.join(state.dim_date.select("date_key"), "date_key", "left_anti"))
@@ -311,20 +313,9 @@ def run(order_feed: DataFrame, customer_feed: DataFrame, state: State, dates: Da
     with_product = with_customer.join(dim_product.select("product_id", "product_key"), ["product_id"])
     places = dim_geography.select("city", "state", "country", "geo_key")
     with_place = with_product.join(places, ["city", "state", "country"], "left")
-    offsets = _file_offsets(fact_lines)
-    facts = with_place.join(offsets, ["batch_date", "source_file"], "left")
-    sale_key = sale_key_column(F.col("batch_date"), F.col("file_offset"), F.col("line_no"))
-    ship = F.when(F.col("ship_date") != "", X.lenient_date("ship_date"))
-    facts = facts.select(
-        sale_key.alias("sale_key"), "order_id",
-        X.date_key_lenient("order_date").alias("order_date_key"),
-        X.date_key(ship).alias("ship_date_key"),
-        "customer_key", "product_key", "geo_key", "ship_mode",
-        *rules.typed_order_columns(),
-        X.load_timestamp("batch_date").alias("_loaded_at"),
-        F.col("batch_date").alias("_load_date"),
-    ).select("sale_key", "order_id", "order_date_key", "ship_date_key", "customer_key", "product_key", "geo_key",
-             "ship_mode", "quantity", "sales", "discount", "profit", "_loaded_at", "_load_date")
+    offsets = file_offsets(fact_lines)
+    facts = _with_load_time(with_place.join(offsets, ["batch_date", "source_file"], "left"), "batch_date", load_times)
+    facts = fact_rows(facts)
 
     # ---- lines dropped for an unknown customer ---------------------------------------------
     orphan_pairs = pair_members.filter(~F.col("is_member")).select("batch_date", "customer_id")
@@ -338,8 +329,15 @@ def run(order_feed: DataFrame, customer_feed: DataFrame, state: State, dates: Da
                    customer_changes=applied_customers, product_changes=applied_products)
 
 
-def _merge_members(current: DataFrame, applied: DataFrame, natural_key: str, attributes: list[str],
-                   surrogate: str) -> DataFrame:
+def _with_load_time(rows: DataFrame, day: str, load_times: DataFrame | None) -> DataFrame:
+    """``rows`` with ``_loaded_at``, when the batch date in column ``day`` was loaded."""
+    if load_times is None:
+        return rows.withColumn("_loaded_at", X.load_timestamp(day))
+    return rows.join(load_times.select(F.col("batch_date").alias(day), F.col("loaded_at").alias("_loaded_at")), day)
+
+
+def merge_members(current: DataFrame, applied: DataFrame, natural_key: str, attributes: list[str],
+                  surrogate: str, load_times: DataFrame | None = None) -> DataFrame:
     """Type 1 upsert of every applied row, the latest batch date winning, with stable keys.
 
     ``applied`` holds at most one row per (batch_date, natural key).  Existing members
@@ -358,14 +356,14 @@ def _merge_members(current: DataFrame, applied: DataFrame, natural_key: str, att
     fresh = latest.join(current.select(natural_key), natural_key, "left_anti")
     start = _max_key(current, surrogate)
     numbered = number_rows(fresh, ["_first", natural_key], surrogate, start=start)
-    added = numbered.select(
+    added = _with_load_time(numbered, "_first", load_times).select(
         surrogate, natural_key, *[F.col(f"_new.{a}").alias(a) for a in attributes],
-        X.load_timestamp("_first").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        F.col("_loaded_at").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
         F.lit(True).alias("is_current"))
     return kept.unionByName(added)
 
 
-def _insert_places(current: DataFrame, lines: DataFrame) -> DataFrame:
+def insert_places(current: DataFrame, lines: DataFrame) -> DataFrame:
     """Insert-only merge of places: the first loaded date's smallest region is kept for good."""
     place = ["city", "state", "country"]
     per_date = lines.groupBy("batch_date", *place).agg(F.min("region").alias("region"))
@@ -378,7 +376,7 @@ def _insert_places(current: DataFrame, lines: DataFrame) -> DataFrame:
         numbered.select("geo_key", *place, "region"))
 
 
-def _file_offsets(lines: DataFrame) -> DataFrame:
+def file_offsets(lines: DataFrame) -> DataFrame:
     """Per (batch date, file): the line numbers used by the date's earlier files (by name)."""
     per_file = lines.groupBy("batch_date", "source_file").agg(F.max("line_no").alias("_last"))
     # One row per file; a date's files are few, so this window is small per task.
@@ -387,6 +385,16 @@ def _file_offsets(lines: DataFrame) -> DataFrame:
                            F.coalesce(F.sum("_last").over(w), F.lit(0)).cast("bigint").alias("file_offset"))
 
 
+def fact_rows(lines: DataFrame) -> DataFrame:
+    """Facts from order lines that have their member keys, ``file_offset`` and ``_loaded_at``."""
+    ship = F.when(F.col("ship_date") != "", X.lenient_date("ship_date"))
+    return lines.select(
+        sale_key_column(F.col("batch_date"), F.col("file_offset"), F.col("line_no")).alias("sale_key"), "order_id",
+        X.date_key_lenient("order_date").alias("order_date_key"), X.date_key(ship).alias("ship_date_key"),
+        "customer_key", "product_key", "geo_key", "ship_mode", *rules.typed_order_columns(), "_loaded_at",
+        F.col("batch_date").alias("_load_date")).select(*FACT_COLUMNS)
+
+
 def sale_key_column(batch_date: Column, file_offset: Column, line_no: Column) -> Column:
     """The unique, rerun-stable key of the fact made from one line of a batch date."""
     return F.unix_date(batch_date).cast("bigint") * F.lit(1 << SALE_KEY_DAY_SHIFT) + file_offset + line_no

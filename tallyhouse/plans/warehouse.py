@@ -6,11 +6,12 @@ Layout under one root folder (shared storage on a cluster):
     dim_*/attempt=A/                               the four dimensions as of each attempt
     quality_gate/, orphans/, customer_changes/, product_changes/   per-date records, by attempt=A, too
     load_log/                                      one row per processed batch date and commit
+    late_lines/attempt=A/                          lines that an attempt added to dates loaded before
 
 Every attempt to commit writes to folders of its own and changes no file of
 another one.  Its load-log rows come last, in one file; they name the attempt and are the
 commit record.  Readers take the dimensions of the newest attempt in the log, and for each date
-the facts and records of the attempt that the log names last.  So a run that stops
+the facts and records of the attempt that last replaced it, with facts added to it since.  So a run that stops
 half way leaves nothing visible, a rerun that stops leaves the date as it was,
 and running it again gives the same result.
 """
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,32 +43,44 @@ class BatchFailed(RuntimeError):
         super().__init__(f"batch {batch_date} failed: {', '.join(self.reasons)}")
 
 
+LOG_SCHEMA = schemas.LOAD_LOG_SCHEMA + ", commit_id bigint, attempt string, adds boolean"
+
+
 @dataclass
 class Warehouse:
-    """A warehouse stored under ``root``."""
+    """A warehouse stored under ``root``, as of the commit ``upto`` (default: the newest)."""
 
     spark: SparkSession
     root: str
+    upto: int | None = None
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
     # ---- reading -----------------------------------------------------------------------
-    def _exists(self, *parts: str) -> bool:
+    def exists(self, *parts: str) -> bool:
         jvm = self.spark._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.path(*parts))
         fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return fs.exists(p)
 
     def load_log_history(self) -> DataFrame:
-        if not self._exists("load_log"):
-            return self.spark.createDataFrame([], schemas.LOAD_LOG_SCHEMA + ", commit_id bigint, attempt string")
-        return self.spark.read.parquet(self.path("load_log"))
+        """All log rows; those marked ``adds`` leave the date's earlier facts in place."""
+        if not self.exists("load_log"):
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        log = self.spark.read.schema(LOG_SCHEMA).parquet(self.path("load_log")).fillna(False, ["adds"])
+        return log if self.upto is None else log.where(F.col("commit_id") <= self.upto)
 
     def _latest(self) -> DataFrame:
         """The latest record of every processed batch date, with the attempt that wrote it."""
         w = Window.partitionBy("batch_date").orderBy(F.col("commit_id").desc())
-        return self.load_log_history().withColumn("_r", F.row_number().over(w)).filter("_r = 1")
+        return self.load_log_history().where("NOT adds").withColumn("_r", F.row_number().over(w)).filter("_r = 1")
+
+    def visible(self) -> DataFrame:
+        """``attempt`` and ``_load_date`` of the facts that count: the date's last replacement and what was added since."""
+        replaced = F.max(F.when(~F.col("adds"), F.col("commit_id"))).over(Window.partitionBy("batch_date"))
+        rows = self.load_log_history().withColumn("_replaced", replaced)
+        return rows.where("loaded AND commit_id >= _replaced").select("attempt", F.col("batch_date").alias("_load_date"))
 
     def load_log(self) -> DataFrame:
         """The latest record of every processed batch date."""
@@ -90,14 +104,14 @@ class Warehouse:
             return self.spark.read.parquet(self.path(name)).join(latest, ["batch_date", "attempt"], "left_semi").drop("attempt")
         return self.spark.read.parquet(self.path(name))
 
-    def facts(self) -> DataFrame:
-        """Facts of committed, loaded dates; what unfinished or replaced attempts wrote stays hidden."""
-        if not self._exists("fact_sales"):
+    def facts(self, parts: DataFrame | None = None) -> DataFrame:
+        """Facts of committed, loaded dates (or of ``parts`` of them); what unfinished or replaced attempts wrote stays hidden."""
+        if not self.exists("fact_sales"):
             return self.spark.createDataFrame([], schemas.FACT_SCHEMA)
-        committed = self._latest().filter("loaded").select("attempt", F.col("batch_date").alias("_load_date"))
         facts = self.spark.read.schema(schemas.FACT_SCHEMA + ", attempt string").parquet(self.path("fact_sales"))
         # One row per batch date, which also tells the scan which partitions to read.
-        return facts.join(F.broadcast(committed), ["attempt", "_load_date"], "left_semi").select(*schemas.FACT_COLUMNS)
+        return facts.join(F.broadcast(self.visible() if parts is None else parts), ["attempt", "_load_date"], "left_semi").select(
+            *schemas.FACT_COLUMNS)
 
     def state(self) -> replay.State:
         return replay.State(
@@ -106,35 +120,52 @@ class Warehouse:
             has_facts=self.facts().limit(1).count() > 0)
 
     # ---- writing -----------------------------------------------------------------------
+    def _next_attempt(self) -> tuple[int, str]:
+        commit_id = (self.last_commit() or 0) + 1
+        return commit_id, f"c{commit_id:06d}-{uuid.uuid4().hex[:12]}"
+
     def commit(self, outcome: replay.Outcome) -> int:
         """Write an outcome as one commit, which replaces the facts of its loaded dates, and return its id."""
-        commit_id = (self.last_commit() or 0) + 1
-        attempt = f"c{commit_id:06d}-{uuid.uuid4().hex[:12]}"
-        self._write_tables(outcome, attempt)
+        commit_id, attempt = self._next_attempt()
+        self._write_facts(outcome.facts, attempt)
+        for name in DIMENSIONS + RECORDS:
+            getattr(outcome, name).write.parquet(self.path(name, f"attempt={attempt}"))
         self._record(outcome.load_log, commit_id, attempt)
         return commit_id
 
-    def _write_tables(self, outcome: replay.Outcome, attempt: str) -> None:
+    def add(self, facts: DataFrame, dimensions: dict[str, DataFrame], lines: DataFrame) -> DataFrame:
+        """Add facts to dates in one commit, without touching those already there; returns ``lines``, which they are from."""
+        commit_id, attempt = self._next_attempt()
+        self._write_facts(facts, attempt)
+        for name, table in dimensions.items():
+            table.write.parquet(self.path(name, f"attempt={attempt}"))
+        lines.write.parquet(self.path("late_lines", f"attempt={attempt}"))
+        written = self.spark.read.schema(lines.schema).parquet(self.path("late_lines", f"attempt={attempt}"))
+        counts = written.groupBy("batch_date").agg(F.count("*").alias("facts"))
+        self._record(counts.select(
+            "batch_date", F.col("facts").alias("lines"), F.lit(True).alias("loaded"), F.array().cast("array<string>").alias("reasons"), "facts",
+            F.lit(0).cast("bigint").alias("dropped_unknown_customer")), commit_id, attempt, adds=True)
+        return written
+
+    def _write_facts(self, facts: DataFrame, attempt: str) -> None:
         # The hint lets Spark split a date that is larger than a partition should be.
-        facts = outcome.facts.hint("rebalance", "_load_date").sortWithinPartitions("_load_date", "order_date_key")
-        facts.write.partitionBy("_load_date").parquet(self.path("fact_sales", f"attempt={attempt}"))
-        for name in DIMENSIONS + RECORDS:
-            getattr(outcome, name).write.parquet(self.path(name, f"attempt={attempt}"))
+        ordered = facts.hint("rebalance", "_load_date").sortWithinPartitions("_load_date", "order_date_key")
+        ordered.write.partitionBy("_load_date").parquet(self.path("fact_sales", f"attempt={attempt}"))
 
-    def _record(self, load_log: DataFrame, commit_id: int, attempt: str) -> None:
+    def _record(self, load_log: DataFrame, commit_id: int, attempt: str, adds: bool = False) -> None:
         """Make an attempt count: its log rows appear at once, as one file."""
-        rows = load_log.withColumns({"commit_id": F.lit(commit_id).cast("bigint"), "attempt": F.lit(attempt)})
+        rows = load_log.withColumns({"commit_id": F.lit(commit_id).cast("bigint"), "attempt": F.lit(attempt), "adds": F.lit(adds)})
         rows.coalesce(1).write.mode("append").parquet(self.path("load_log"))
 
 
 def backfill(spark: SparkSession, feeds: Feeds, root: str, chunk_days: int | None = None,
-             stop_after: int | None = None) -> Warehouse:
+             stop_after: int | None = None, after_commit: Callable[[Warehouse], object] = lambda _: None) -> Warehouse:
     """Replay every batch date of the feeds in order into the warehouse at ``root``.
 
     Dates already committed are skipped, so a stopped backfill goes on with
     the others, and a date whose files arrive after later dates is loaded then.  ``chunk_days`` commits after every so many calendar
     days of batch dates (all at once when None); ``stop_after`` stops after that
-    many commits, which is how a restart is exercised.
+    many commits, which is how a restart is exercised.  ``after_commit`` is called with the warehouse after each one.
     """
     wh = Warehouse(spark, root)
     todo = replay.batch_dates(feeds.order_feed, feeds.customer_feed).join(
@@ -151,6 +182,7 @@ def backfill(spark: SparkSession, feeds: Feeds, root: str, chunk_days: int | Non
                  if wh.last_commit() is None else wh.state())
         outcome = replay.run(feeds.order_feed, feeds.customer_feed, state, chunk)
         wh.commit(outcome)
+        after_commit(wh)
         commits += 1
         if stop_after is not None and commits >= stop_after:
             break
