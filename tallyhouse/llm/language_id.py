@@ -26,6 +26,7 @@ UNITS = 8
 # Texts a language that training learns from, and pieces of each.
 TEXTS = 400
 PIECES = 8
+PARTS = 64
 ROUNDS = 6
 BATCH = 128
 RATE = 0.02
@@ -181,8 +182,11 @@ def learn(docs: DataFrame) -> Network | None:
     drawn = docs.where(F.col("lang").isNotNull() & has_letters(F.col("text"))).withColumn("draw", F.xxhash64("text"))
     starts = [F.lit(1), *(1 + F.pmod(F.xxhash64("draw", F.lit(i)), F.length("text")) for i in range(1, PIECES))]
     labelled = drawn.select("lang", "draw", F.array(*(F.substr("text", start, F.lit(SPAN)) for start in starts)).alias("pieces"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = labelled.withColumn("turn", turn).where(F.col("turn") <= TEXTS).select("lang", F.explode("pieces").alias("piece"))
+    # First apart in parts of each language, so that no task gets the candidates of all others.
+    for group in (("lang", F.pmod("draw", F.lit(PARTS))), ("lang",)):
+        turn = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
+        labelled = labelled.withColumn("turn", turn).where(F.col("turn") <= TEXTS)
+    chosen = labelled.select("lang", F.explode("pieces").alias("piece"))
     found = chosen.repartition(1).sortWithinPartitions("lang", "piece").mapInArrow(_train, "network binary").first()
     return pickle.loads(found.network) if found else None
 
