@@ -26,7 +26,7 @@ UNITS = 8
 # Texts a language that training learns from, and pieces of each.
 TEXTS = 400
 PIECES = 8
-PARTS = 64
+PARTS = 16
 ROUNDS = 6
 BATCH = 128
 RATE = 0.02
