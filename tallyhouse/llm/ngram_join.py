@@ -1,11 +1,15 @@
 """Near-duplicate join on the Jaccard similarity of word n-gram sets.
 
 All n-grams have one global order, that of their hashes, and the order is cut into
-fragments.  Two sets that are similar enough differ in fewer n-grams than there are
-fragments, so at least one fragment holds the same n-grams in both; documents are
-therefore matched on whole fragments, which few dissimilar texts share.  The families
-that this finds are then compared fragment by fragment: the overlaps are counted apart
-and summed for each pair.  Documents with equal sets are handled once.
+fragments.  Overlaps are counted in each fragment apart and summed for each pair of sets, so
+that no task needs whole sets.
+
+Which sets to compare follows from fragments, too.  Two sets that are similar enough differ in
+fewer n-grams than there are fine fragments, so at least one of these holds the same n-grams in
+both.  Sets that agree in a fine fragment, directly or over others, are a family.  Each set is first
+compared with the one set that it agrees with most often.  This joins most families, however
+large; in the others, sets outside the largest group are compared with all of the family.
+Documents with equal sets are handled once.
 """
 
 from __future__ import annotations
@@ -15,15 +19,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import components
 from tallyhouse.llm.tables import keep
 from tallyhouse.llm.words import mix, runs, slices
 
-# Members of a family that one task compares with as many others at a time.
+# Sets that one task compares with as many others at a time.
 BLOCK = 256
+# N-grams of the largest set of a family that one fragment holds on average.
+FRAGMENT = 4096
 # N-grams whose overlaps are counted in one step.
 COLUMNS = 4096
 
@@ -66,69 +72,141 @@ def fragment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _describe(length: int, percent: int):
+def _describe(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words in slices(batches, "text", lower=True):
             hashes, first = words.hashes(), words.first
-            sizes, keys, parts = [], [], []
-            for i in range(len(first) - 1):
-                shingles = shingle_set(hashes[first[i]:first[i + 1]], length)
-                sizes.append(len(shingles))
-                keys.append((int(shingles.sum()), int(mix(shingles).sum())))
-                parts.append(fragment_keys(shingles, percent) if len(shingles) else shingles)
-            ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-            pair = np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)
-            yield pa.record_batch([
-                batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(pair[:, 0]), pa.array(pair[:, 1]),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).view(np.int64)))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "fragments"])
+            sets = [shingle_set(hashes[a:b], length) for a, b in zip(first[:-1], first[1:])]
+            names = np.array([(s.sum(), mix(s).sum()) for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
+            yield pa.record_batch([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                                   pa.array(names[:, 0]), pa.array(names[:, 1])], ["doc_id", "n_shingles", "set_a", "set_b"])
     return run
 
 
-def _sets(length: int):
+def _fine_fragments(length: int, percent: int):
+    """Rows of ``fragment`` and ``set_a``.
+
+    Of the sets in a slice that agree in a fragment only the least stands for it.  The others name that
+    one as ``near`` and get a key of their own, so that a fragment of very many sets fills no task.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words in slices(batches, "text", lower=True):
+            hashes, first = words.hashes(), words.first
+            found = {}
+            for a, b in zip(first[:-1], first[1:]):
+                shingles = shingle_set(hashes[a:b], length)
+                if len(shingles):
+                    found.setdefault(int(shingles.sum().view(np.int64)), shingles)
+            names = sorted(found)
+            parts = [fragment_keys(found[name], percent) for name in names]
+            keys = np.concatenate([np.zeros(0, np.uint64), *parts])
+            owner = np.repeat(np.array(names, np.int64), [len(p) for p in parts])
+            _, least, place = np.unique(keys, return_index=True, return_inverse=True)
+            near = owner[least][place]
+            again = near != owner
+            keys = np.where(again, mix(keys ^ owner.view(np.uint64)), keys)
+            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(owner), pa.array(near, mask=~again)],
+                                  ["fragment", "set_a", "near"])
+    return run
+
+
+def _cut_sets(length: int):
+    """Each set cut into the ``parts`` fragments of its family."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words in slices(batches, "text", lower=True):
             hashes, first = words.hashes(), words.first
-            parts = [shingle_set(hashes[a:b], length) for a, b in zip(first[:-1], first[1:])]
-            ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-            yield pa.record_batch([
-                *(batch.column(c) for c in ("doc_id", "family", "blocks")),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).view(np.int64)))],
-                ["doc_id", "family", "blocks", "shingles"])
+            for i, parts in enumerate(batch.column("parts").to_pylist()):
+                shingles = shingle_set(hashes[first[i]:first[i + 1]], length)
+                part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+                cuts = np.searchsorted(part, np.arange(parts + 1))
+                filled = np.flatnonzero(np.diff(cuts))
+                rows = pa.array(np.full(len(filled), i))
+                yield pa.record_batch([
+                    batch.column("doc_id").take(rows), batch.column("places").take(rows), pa.array(filled),
+                    pa.array(np.full(len(filled), len(shingles))),
+                    pa.ListArray.from_arrays(pa.array(np.append(cuts[filled], len(shingles)).astype(np.int32)),
+                                             pa.array(shingles.view(np.int64)))],
+                    ["doc_id", "places", "part", "size", "shingles"])
     return run
 
 
-def _compare(percent: int):
+def _count_overlaps(percent: int):
+    """Overlaps of left with right sets in one fragment, without pairs that differ too much in this fragment alone."""
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids = table["doc_id"].to_numpy()
+        ids, sizes = table["doc_id"].to_numpy(), table["size"].to_numpy()
+        is_left, is_right = table["is_left"].to_numpy(), table["is_right"].to_numpy()
         lists = table["shingles"].combine_chunks()
-        sizes = np.diff(lists.offsets.to_numpy())
+        held = np.diff(lists.offsets.to_numpy())
         _, columns, counts = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        # N-grams of a single document here overlap with nothing.
+        # N-grams of a single set here overlap with nothing.
         shared = counts > 1
-        rows, columns = np.repeat(np.arange(len(ids)), sizes)[shared[columns]], (np.cumsum(shared) - 1)[columns[shared[columns]]]
+        wanted = shared[columns]
+        rows, columns = np.repeat(np.arange(len(ids)), held)[wanted], (np.cumsum(shared) - 1)[columns[wanted]]
         order = np.argsort(columns, kind="stable")
         rows, columns = rows[order], columns[order]
-        overlap = np.zeros((len(ids), len(ids)), np.int64)
+        left, right = np.flatnonzero(is_left), np.flatnonzero(is_right)
+        overlap = np.zeros((len(left), len(right)), np.int64)
         for low in range(0, int(shared.sum()), COLUMNS):
             a, b = np.searchsorted(columns, [low, low + COLUMNS])
-            part = np.zeros((len(ids), min(COLUMNS, int(shared.sum()) - low)), np.float32)
-            part[rows[a:b], columns[a:b] - low] = 1
-            overlap += (part @ part.T).astype(np.int64)
-        linked = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
-        label = ids.copy()
-        while True:
-            lower = np.where(linked, label[None, :], label.max(initial=0)).min(axis=1, initial=np.iinfo(np.int64).max)
-            lower = np.minimum(label, lower)
-            if (lower == label).all():
-                break
-            label = lower
-        other = ids != label
-        return pa.table({"a": ids[other], "b": label[other]})
+            block = np.zeros((len(ids), min(COLUMNS, int(shared.sum()) - low)), np.float32)
+            block[rows[a:b], columns[a:b] - low] = 1
+            overlap += (block[left] @ block[right].T).astype(np.int64)
+        differ = held[left][:, None] + held[right][None, :] - 2 * overlap
+        close = (100 + percent) * differ <= (100 - percent) * (sizes[left][:, None] + sizes[right][None, :])
+        # Where both sides hold the same sets, each pair counts once.
+        once = ~(is_right[left][:, None] & is_left[right][None, :]) | (ids[left][:, None] < ids[right][None, :])
+        i, j = np.nonzero(close & once & (overlap > 0))
+        return pa.table({"a": ids[left[i]], "b": ids[right[j]], "sizes": sizes[left[i]] + sizes[right[j]], "overlap": overlap[i, j]})
     return run
 
 
+def _links(docs: DataFrame, places: DataFrame, length: int, percent: int) -> DataFrame:
+    """Similar pairs ``a`` and ``b`` among the left and right sets of each place.
+
+    ``places`` has ``doc_id``, ``parts``, ``place``, ``is_left`` and ``is_right``.
+    """
+    places = places.groupBy("doc_id", "parts").agg(F.collect_list(F.struct("place", "is_left", "is_right")).alias("places"))
+    sets = docs.select("doc_id", "text").join(places, "doc_id").mapInArrow(
+        _cut_sets(length), "doc_id long, places array<struct<place:long,is_left:boolean,is_right:boolean>>, part long, "
+        "size long, shingles array<long>")
+    counted = sets.select("doc_id", "part", "size", "shingles", F.inline("places")).groupBy("place", "part").applyInArrow(
+        _count_overlaps(percent), "a long, b long, sizes long, overlap long")
+    summed = counted.groupBy("a", "b", "sizes").agg(F.sum("overlap").alias("overlap"))
+    return summed.where(100 * F.col("overlap") >= percent * (F.col("sizes") - F.col("overlap"))).select("a", "b")
+
+
+def _block(key: str, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(key), blocks)
+
+
+def _nearest_places(members: DataFrame, near: DataFrame) -> DataFrame:
+    """Places where each set meets the one that it agrees with in most fine fragments."""
+    pairs = near.groupBy("set_a").agg(F.max_by("near", F.struct("n", "near")).alias("near"))
+    centres = pairs.groupBy("near").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    left = centres.select(F.col("near").alias("set_a"), "near", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+                          F.lit(True).alias("is_left"))
+    right = pairs.join(centres, "near").select("set_a", "near", _block("set_a", F.col("blocks")).alias("block"), F.lit(False).alias("is_left"))
+    return left.unionByName(right).join(members, "set_a").select(
+        "doc_id", "parts", F.xxhash64("near", "block").alias("place"), "is_left", (~F.col("is_left")).alias("is_right"))
+
+
+def _other_places(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Places where sets outside the largest group of their family meet all sets of the family."""
+    members = members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    groups = members.groupBy("family", "component").agg(F.count("*").alias("n"))
+    families = groups.groupBy("family").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n")).where("n > largest.n")
+    families = families.select("family", F.col("largest.component").alias("main"), F.ceil(F.col("largest.n") / BLOCK).alias("main_blocks"),
+                               F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("blocks"))
+    is_main = F.col("component") == F.col("main")
+    mine = F.when(is_main, _block("doc_id", F.col("main_blocks"))).otherwise(F.col("main_blocks") + _block("doc_id", F.col("blocks")))
+    others = F.sequence(F.when(is_main, F.col("main_blocks")).otherwise(F.lit(0).cast("long")), F.col("main_blocks") + F.col("blocks") - 1)
+    return members.join(families, "family").select("doc_id", "parts", "family", mine.alias("mine"), F.explode(others).alias("other")).select(
+        "doc_id", "parts", F.xxhash64("family", F.least("mine", "other"), F.greatest("mine", "other")).alias("place"),
+        (F.col("mine") >= F.col("other")).alias("is_left"), (F.col("mine") <= F.col("other")).alias("is_right"))
+
+
 def jaccard_components(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by n-gram sets whose Jaccard similarity is ``percent`` / 100 or more.
 
@@ -138,33 +216,27 @@ def jaccard_components(docs: DataFrame, length: int = 5, percent: int = 80) -> D
     without words has no n-grams and is linked with nothing; a row without a doc_id is its own
     group, with a NULL component_id.
     """
-    described = keep(docs.select("doc_id", "text").mapInArrow(
-        _describe(length, percent),
-        "doc_id long, n_shingles long, set_a long, set_b long, fragments array<long>"), "fragments")
+    texts = docs.select("doc_id", "text")
+    described = keep(texts.mapInArrow(_describe(length), "doc_id long, n_shingles long, set_a long, set_b long"), "sets")
     equal = described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("first_id"))
-    shared = described.select("set_a", F.explode("fragments").alias("fragment")).distinct()
-    lowest = shared.groupBy("fragment").agg(F.min("set_a").alias("a"), F.max("set_a").alias("top")).where("a < top")
-    near = lowest.select("fragment", "a").join(shared, "fragment").select("a", F.col("set_a").alias("b"))
-    families = components(near)
-
-    members = equal.join(families.withColumnRenamed("node", "set_a"), "set_a").select(
-        F.col("first_id").alias("doc_id"), F.col("component").alias("family"))
-    members = keep(members, "families")
-    blocks = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    sets = docs.select("doc_id", "text").join(members.join(blocks, "family"), "doc_id").mapInArrow(
-        _sets(length), "doc_id long, family long, blocks long, shingles array<long>")
-    mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    links = (sets.withColumn("mine", mine)
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .withColumn("low", F.least("mine", "other")).withColumn("high", F.greatest("mine", "other"))
-             .select("family", "low", "high", "doc_id", "shingles")
-             .groupBy("family", "low", "high").applyInArrow(_compare(percent), "a long, b long"))
-    linked = components(links)
-
-    groups = equal.join(linked, equal["first_id"] == linked["node"], "left").select(
-        "set_a", "set_b", F.coalesce("component", "first_id").alias("component_id"))
-    return described.drop("fragments").join(groups, ["set_a", "set_b"], "left").select(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+
+    fine = texts.where("doc_id IS NOT NULL").select("text").mapInArrow(
+        _fine_fragments(length, percent), "fragment long, set_a long, near long")
+    near = fine.select("set_a", F.coalesce("near", F.min("set_a").over(Window.partitionBy("fragment"))).alias("near"))
+    near = keep(near.where("near != set_a").groupBy("set_a", "near").agg(F.count("*").alias("n")), "near")
+    families = components(near.select(F.col("set_a").alias("a"), F.col("near").alias("b")))
+    members = keep(equal.join(families.select(F.col("node").alias("set_a"), F.col("component").alias("family")), "set_a"), "members")
+    parts = members.groupBy("family").agg(F.ceil(F.max("n_shingles") / FRAGMENT).alias("parts"))
+    members = members.join(parts, "family").select("set_a", "doc_id", "family", "parts")
+
+    joined = components(_links(docs, _nearest_places(members, near), length, percent))
+    others = _links(docs, _other_places(members, joined), length, percent)
+    linked = components(others.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+    groups = equal.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "set_a", "set_b", F.coalesce("component", "doc_id").alias("component_id"))
+    return described.join(groups, ["set_a", "set_b"], "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
