@@ -51,19 +51,30 @@ def _plain(cleaned: Column) -> Column:
     return word_array(F.lower(F.translate(cleaned, NAME + FIRST, "")))
 
 
-def _hashes(words: str, length: int) -> Column:
-    """A hash of each window of the column ``words``; NULL if it has fewer words."""
-    places = F.sequence(F.lit(0), F.greatest(F.size(words) - length, F.lit(0)))
-    return F.when(F.size(words) >= length, F.transform(
-        places, lambda i: F.xxhash64(*(F.get(F.col(words), i + d) for d in range(length)))))
+def _hashed(texts: DataFrame, words: dict[str, Column], length: int) -> DataFrame:
+    """``texts`` with a column for each of ``words``: the hashes of its windows of ``length`` words, none if it has fewer.
+
+    Each word is hashed once.  Hashes of neighbouring stretches are then joined to those of longer ones, in steps of
+    their own, so that Spark computes none twice.
+    """
+    def joined(name: str, step: int) -> Column:
+        return F.transform(name, lambda stretch, i: F.xxhash64(stretch, F.get(F.col(name), i + step)))
+
+    texts = texts.withColumns({name: F.transform(column, lambda w: F.xxhash64(w)) for name, column in words.items()})
+    width = 1
+    while width < length:
+        step = min(width, length - width)
+        texts = texts.withColumns({name: joined(name, step) for name in words})
+        width += step
+    # The last ones reach over the end.
+    return texts.withColumns({name: F.slice(name, 1, F.greatest(F.size(name) - length + 1, F.lit(0))) for name in words})
 
 
 def _windows(texts: DataFrame, key: str, length: int) -> DataFrame:
     """``key``, ``place`` and ``window`` (a hash) of all template windows, in both readings where they differ."""
     marked = texts.select(key, template(values(F.coalesce("text", F.lit("")))).alias("template"))
     plain, named = readings(F.col("template"))
-    words = marked.select(key, plain.alias("plain"), named.alias("named"))
-    hashes = words.select(key, _hashes("plain", length).alias("plain"), _hashes("named", length).alias("named"))
+    hashes = _hashed(marked, {"plain": plain, "named": named}, length)
     both = F.arrays_zip("plain", "named")
     # The outer form: for the other one Spark adds a filter that computes the hashes once more.  NULLs match nothing.
     placed = hashes.select(key, F.posexplode_outer(both).alias("place", "window"))
@@ -86,14 +97,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, length: int = 8, least_windows:
     plain, named = readings(F.col("template"))
     items = items.select(F.xxhash64("item_id", "value").alias("item"), "item_id", _plain(F.col("value")).alias("values"),
                          word_array(F.col("template")).alias("marked"), F.explode(F.array_distinct(F.array(plain, named))).alias("words"))
-    places = F.sequence(F.lit(0), F.size("words") - length)
-    listed = items.where(F.size("words") >= length).select("*", F.explode(places).alias("item_place"))
+    listed = _hashed(items, {"windows": F.col("words")}, length).select("*", F.posexplode("windows").alias("item_place", "window"))
     part = F.slice("words", F.col("item_place") + 1, length)
     literal = F.size(F.filter(part, lambda w: ~w.startswith("<")))
     listed = keep(listed.where(2 * literal >= length).select(
         "item", "item_id", "item_place", F.slice("values", F.col("item_place") + 1, length).alias("item_values"),
-        F.slice("marked", F.col("item_place") + 1, length).alias("words"),
-        F.xxhash64(*(F.get(F.col("words"), F.col("item_place") + d) for d in range(length))).alias("window")).distinct(), "items")
+        F.slice("marked", F.col("item_place") + 1, length).alias("words"), "window").distinct(), "items")
     wanted = listed.groupBy("item").agg(F.least(F.count_distinct("item_place"), F.lit(least_windows)).alias("needed"))
 
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
