@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.tables import keep
 from tallyhouse.llm.words import runs, slices
 
-# Words of an anchor.
-SEED = 8
+# Words of an anchor.  Common turns of phrase are shorter, so nearly all shared anchors lie in shared passages.
+SEED = 24
 
 
 def window_anchors(hashes: np.ndarray, length: int) -> np.ndarray:
