@@ -122,11 +122,11 @@ def _cut_sets(length: int):
                 filled = np.flatnonzero(np.diff(cuts))
                 rows = pa.array(np.full(len(filled), i))
                 yield pa.record_batch([
-                    batch.column("doc_id").take(rows), batch.column("places").take(rows), pa.array(filled),
+                    batch.column("doc_id").take(rows), pa.array(filled),
                     pa.array(np.full(len(filled), len(shingles))),
                     pa.ListArray.from_arrays(pa.array(np.append(cuts[filled], len(shingles)).astype(np.int32)),
                                              pa.array(shingles.view(np.int64)))],
-                    ["doc_id", "places", "part", "size", "shingles"])
+                    ["doc_id", "part", "size", "shingles"])
     return run
 
 
@@ -161,16 +161,12 @@ def _count_overlaps(percent: int):
     return run
 
 
-def _links(docs: DataFrame, places: DataFrame, length: int, percent: int) -> DataFrame:
+def _links(sets: DataFrame, places: DataFrame, percent: int) -> DataFrame:
     """Similar pairs ``a`` and ``b`` among the left and right sets of each place.
 
-    ``places`` has ``doc_id``, ``parts``, ``place``, ``is_left`` and ``is_right``.
+    ``sets`` has the rows of ``_cut_sets``; ``places`` has ``doc_id``, ``place``, ``is_left`` and ``is_right``.
     """
-    places = places.groupBy("doc_id", "parts").agg(F.collect_list(F.struct("place", "is_left", "is_right")).alias("places"))
-    sets = docs.select("doc_id", "text").join(places, "doc_id").mapInArrow(
-        _cut_sets(length), "doc_id long, places array<struct<place:long,is_left:boolean,is_right:boolean>>, part long, "
-        "size long, shingles array<long>")
-    counted = sets.select("doc_id", "part", "size", "shingles", F.inline("places")).groupBy("place", "part").applyInArrow(
+    counted = sets.join(places, "doc_id").groupBy("place", "part").applyInArrow(
         _count_overlaps(percent), "a long, b long, sizes long, overlap long")
     summed = counted.groupBy("a", "b", "sizes").agg(F.sum("overlap").alias("overlap"))
     return summed.where(100 * F.col("overlap") >= percent * (F.col("sizes") - F.col("overlap"))).select("a", "b")
@@ -188,7 +184,7 @@ def _nearest_places(members: DataFrame, near: DataFrame) -> DataFrame:
                           F.lit(True).alias("is_left"))
     right = pairs.join(centres, "near").select("set_a", "near", _block("set_a", F.col("blocks")).alias("block"), F.lit(False).alias("is_left"))
     return left.unionByName(right).join(members, "set_a").select(
-        "doc_id", "parts", F.xxhash64("near", "block").alias("place"), "is_left", (~F.col("is_left")).alias("is_right"))
+        "doc_id", F.xxhash64("near", "block").alias("place"), "is_left", (~F.col("is_left")).alias("is_right"))
 
 
 def _other_places(members: DataFrame, joined: DataFrame) -> DataFrame:
@@ -202,8 +198,8 @@ def _other_places(members: DataFrame, joined: DataFrame) -> DataFrame:
     is_main = F.col("component") == F.col("main")
     mine = F.when(is_main, _block("doc_id", F.col("main_blocks"))).otherwise(F.col("main_blocks") + _block("doc_id", F.col("blocks")))
     others = F.sequence(F.when(is_main, F.col("main_blocks")).otherwise(F.lit(0).cast("long")), F.col("main_blocks") + F.col("blocks") - 1)
-    return members.join(families, "family").select("doc_id", "parts", "family", mine.alias("mine"), F.explode(others).alias("other")).select(
-        "doc_id", "parts", F.xxhash64("family", F.least("mine", "other"), F.greatest("mine", "other")).alias("place"),
+    return members.join(families, "family").select("doc_id", "family", mine.alias("mine"), F.explode(others).alias("other")).select(
+        "doc_id", F.xxhash64("family", F.least("mine", "other"), F.greatest("mine", "other")).alias("place"),
         (F.col("mine") >= F.col("other")).alias("is_left"), (F.col("mine") <= F.col("other")).alias("is_right"))
 
 
@@ -228,10 +224,13 @@ def jaccard_components(docs: DataFrame, length: int = 5, percent: int = 80) -> D
     families = components(near.select(F.col("set_a").alias("a"), F.col("near").alias("b")))
     members = keep(equal.join(families.select(F.col("node").alias("set_a"), F.col("component").alias("family")), "set_a"), "members")
     parts = members.groupBy("family").agg(F.ceil(F.max("n_shingles") / FRAGMENT).alias("parts"))
-    members = members.join(parts, "family").select("set_a", "doc_id", "family", "parts")
+    members = keep(members.join(parts, "family").select("set_a", "doc_id", "family", "parts"), "members")
+    # Texts are read and cut once; only sets of families are kept.
+    sets = keep(texts.join(members.select("doc_id", "parts"), "doc_id").mapInArrow(
+        _cut_sets(length), "doc_id long, part long, size long, shingles array<long>"), "cut-sets")
 
-    joined = components(_links(docs, _nearest_places(members, near), length, percent))
-    others = _links(docs, _other_places(members, joined), length, percent)
+    joined = components(_links(sets, _nearest_places(members, near), percent))
+    others = _links(sets, _other_places(members, joined), percent)
     linked = components(others.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     groups = equal.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
