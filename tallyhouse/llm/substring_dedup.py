@@ -1,9 +1,10 @@
 """Remove passages that documents repeat.
 
 Of the short word runs in a window the one with the least hash is its anchor, so equal
-windows have equal anchors, and neighbouring windows mostly share theirs.  Documents are
-joined on anchors.  The windows of shared anchors are then matched by their own hashes, and
-overlapping ones that match are removed as one passage.
+windows have equal anchors, and neighbouring windows mostly share theirs.  An anchor is extended both
+ways over all windows that have it.  Stretches that an earlier document has as a whole are removed at once.
+What is left are the first copies of each stretch.  Where several of these share an anchor, as at the
+ends of a passage, their windows are matched one by one.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tables import keep
-from tallyhouse.llm.words import runs, slices
+from tallyhouse.llm.words import runs, slices, stretch_hashes
 
 # Words of an anchor.  Common turns of phrase are shorter, so nearly all shared anchors lie in shared passages.
 SEED = 24
@@ -31,30 +32,38 @@ def window_anchors(hashes: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(least[:len(least) - rest], least[rest:])
 
 
-def _anchors(length: int):
+def _stretches(length: int):
+    """Consecutive windows with the same anchor: ``n`` of them from word ``start`` on, with a hash of all their words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words in slices(batches, "text", lower=False):
             hashes, first = words.hashes(), words.first
-            found = [np.unique(window_anchors(hashes[a:b], length)) if b - a >= length else hashes[:0]
-                     for a, b in zip(first[:-1], first[1:])]
-            owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            yield pa.record_batch([batch.column("doc_id").take(pa.array(owner)),
-                                   pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "anchor"])
+            owner, found = [], [np.zeros((4, 0), np.int64)]
+            for i in np.flatnonzero(words.counts() >= length):
+                own = hashes[first[i]:first[i + 1]]
+                anchors = window_anchors(own, length)
+                starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+                n = np.diff(np.append(starts, len(anchors)))
+                whole = stretch_hashes(own, starts, starts + n + length - 1)
+                owner.append(np.full(len(starts), i))
+                found.append(np.stack([starts, n, anchors[starts].view(np.int64), whole.view(np.int64)]))
+            start, n, anchor, whole = np.concatenate(found, axis=1)
+            rows = pa.array(np.concatenate([np.zeros(0, np.int64), *owner]))
+            yield pa.record_batch([batch.column("doc_id").take(rows), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)),
+                                   pa.array(anchor), pa.array(whole)], ["doc_id", "start", "n", "anchor", "stretch"])
     return run
 
 
 def _windows(length: int):
+    """The windows of the column ``open``, each with its hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words in slices(batches, "text", lower=False):
             hashes, first = words.hashes(), words.first
-            for i, shared in enumerate(batch.column("anchors")):
-                own = hashes[first[i]:first[i + 1]]
-                anchors = window_anchors(own, length)
-                starts = np.flatnonzero(np.isin(anchors, shared.values.to_numpy().view(np.uint64)))
+            for i, stretches in enumerate(batch.column("open")):
+                begins, counts = (stretches.values.field(name).to_numpy() for name in ("start", "n"))
+                starts = np.concatenate([np.arange(b, b + n) for b, n in zip(begins, counts)])
                 yield pa.record_batch([
                     pa.array(np.full(len(starts), batch.column("doc_id")[i].as_py())), pa.array(starts.astype(np.int32)),
-                    pa.array(anchors[starts].view(np.int64)), pa.array(runs(own, length)[starts].view(np.int64))],
-                    ["doc_id", "start", "anchor", "window"])
+                    pa.array(runs(hashes[first[i]:first[i + 1]], length)[starts].view(np.int64))], ["doc_id", "start", "window"])
     return run
 
 
@@ -62,14 +71,14 @@ def _remove(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, totals, removed = [], [], []
-            for text, starts in zip(batch.column("text"), batch.column("starts")):
+            for text, passages in zip(batch.column("text"), batch.column("passages")):
                 words = (text.as_py() or "").encode().split()  # bytes split at exactly the blanks that part words
                 totals.append(len(words))
-                if starts.is_valid:
+                if passages.is_valid:
                     edges = np.zeros(len(words) + 1, np.int64)
-                    starts = starts.values.to_numpy()
-                    edges[starts] += 1
-                    edges[starts + length] -= 1
+                    starts, counts = (passages.values.field(name).to_numpy() for name in ("start", "n"))
+                    np.add.at(edges, starts, 1)
+                    np.add.at(edges, starts + counts + length - 1, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
                 removed.append(totals[-1] - len(words))
                 texts.append(b" ".join(words).decode())
@@ -78,23 +87,32 @@ def _remove(length: int):
     return run
 
 
-def repeated_windows(docs: DataFrame, length: int = 50) -> DataFrame:
-    """Windows of ``length`` words that a document with a smaller doc_id has, too: ``doc_id`` and ``starts``."""
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    anchors = keep(texts.mapInArrow(_anchors(length), "doc_id long, anchor long"), "anchors")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    seeds = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    windows = keep(texts.join(seeds, "doc_id").mapInArrow(
-        _windows(length), "doc_id long, start int, anchor long, window long"), "windows")
-    # With the window's own hash, half of the anchor's is enough to tell passages apart.
-    windows = windows.withColumn("anchor", F.shiftright("anchor", 32).cast("int"))
-    earliest = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    # Joined on another form of the same keys: both sides are then shuffled for the join, which lets Spark split the rows
+def _not_first(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``low``, the smallest doc_id with the same ``key``; NULL where no other document has it."""
+    shared = rows.groupBy(key).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    # Joined on another form of the same key: both sides are then shuffled for the join, which lets Spark split the rows
     # of a passage that very many documents share.
-    both = F.col("anchor").bitwiseXOR(F.col("window")).alias("both")
-    earliest = earliest.where("low < high").select("anchor", both, "low")
-    return windows.select("doc_id", "start", "anchor", both).join(earliest, ["anchor", "both"]).where("doc_id > low").groupBy(
-        "doc_id").agg(F.collect_list("start").alias("starts"))
+    other = F.bitwise_not(F.col(key)).alias("other")
+    return rows.withColumn("other", other).join(shared.select(other, "low"), "other", "left").drop("other")
+
+
+def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
+    """Windows of ``length`` words that a document with a smaller doc_id has, too.
+
+    Returns ``doc_id`` and ``passages``, each of ``n`` consecutive windows from word ``start`` on.
+    """
+    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    stretches = keep(texts.mapInArrow(
+        _stretches(length), "doc_id long, start int, n int, anchor long, stretch long"), "stretches")
+    judged = keep(_not_first(stretches, "stretch").drop("stretch"), "judged")
+    whole = judged.where("doc_id > low").select("doc_id", "start", "n")
+
+    firsts = judged.where("low IS NULL OR doc_id = low")
+    shared = firsts.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    seeds = firsts.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("open"))
+    windows = keep(texts.join(seeds, "doc_id").mapInArrow(_windows(length), "doc_id long, start int, window long"), "windows")
+    single = _not_first(windows, "window").where("doc_id > low").select("doc_id", "start", F.lit(1).alias("n"))
+    return whole.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("passages"))
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -105,5 +123,5 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     ``n_removed`` and ``text``, the kept words joined by single blanks; a NULL text has no words.  A row
     without a doc_id keeps all its words and removes none elsewhere.
     """
-    return docs.select("doc_id", "text").join(repeated_windows(docs, length), "doc_id", "left").mapInArrow(
+    return docs.select("doc_id", "text").join(repeated_passages(docs, length), "doc_id", "left").mapInArrow(
         _remove(length), "doc_id long, n_words long, n_removed long, text string")

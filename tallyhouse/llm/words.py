@@ -115,6 +115,13 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
+def stretch_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the values between each start and end."""
+    power, inverse = _power_tables(len(hashes))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * power[:len(hashes)])])
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut Arrow batches into slices of bounded text size, each with the bytes of ``column`` and where its texts start and end.
 
