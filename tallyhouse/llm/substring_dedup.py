@@ -20,7 +20,7 @@ from tallyhouse.llm.tables import keep
 from tallyhouse.llm.words import runs, slices, stretch_hashes
 
 # Words of an anchor.  Common turns of phrase are shorter, so nearly all shared anchors lie in shared passages.
-SEED = 24
+SEED = 12
 
 
 def window_anchors(hashes: np.ndarray, length: int) -> np.ndarray:
