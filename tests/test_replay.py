@@ -84,3 +84,21 @@ def test_failure_rules_and_keys_across_dates(spark):
     ids = {r.customer_id for r in out.dim_customer.collect()}
     assert ids == {"CUST-0001", "CUST-0002", "CUST-0003"}
     assert sorted(r.customer_key for r in out.dim_customer.collect()) == [1, 2, 3]
+
+
+def test_batch_dates_are_read_once_for_the_whole_replay(spark):
+    feeds = read_feeds(spark)
+    parsed = spark.sparkContext.accumulator(0)
+    dates = replay.batch_dates(feeds.order_feed, feeds.customer_feed)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    n = dates.count()
+    out = replay.run(feeds.order_feed, feeds.customer_feed, replay.initial_state(feeds.prior_customer_dim, feeds.prior_product_dim),
+                     dates.coalesce(1).mapInArrow(counted, "batch_date date"))
+    assert out.load_log.count() == n
+    assert out.facts.count() > 0
+    assert parsed.value == n
