@@ -87,7 +87,7 @@ def test_failure_rules_and_keys_across_dates(spark):
 
 
 def test_batch_dates_are_read_once_for_the_whole_replay(spark):
-    feeds = read_feeds(spark)
+    feeds = golden.feeds(spark)
     parsed = spark.sparkContext.accumulator(0)
     dates = replay.batch_dates(feeds.order_feed, feeds.customer_feed)
 
@@ -98,7 +98,7 @@ def test_batch_dates_are_read_once_for_the_whole_replay(spark):
 
     n = dates.count()
     out = replay.run(feeds.order_feed, feeds.customer_feed, replay.initial_state(feeds.prior_customer_dim, feeds.prior_product_dim),
-                     dates.coalesce(1).mapInArrow(counted, "batch_date date"))
+                     dates.mapInArrow(counted, "batch_date date"))
     assert out.load_log.count() == n
     assert out.facts.count() > 0
     assert parsed.value == n
