@@ -4,9 +4,10 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
-from tallyhouse.llm import components, ngram_join, substring_dedup
+from tallyhouse.llm import components, ngram_join, substring_dedup, tables
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -55,6 +56,43 @@ def test_groups_equal_those_of_all_pairs(spark, texts, length, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(texts, length, percent)
 
 
+def test_groups_do_not_depend_on_which_shingles_are_common(spark, texts, monkeypatch):
+    monkeypatch.setattr(ngram_join, "SAMPLED", 1)
+    monkeypatch.setattr(ngram_join, "BLOCK", 2)
+    found = ngram_join.jaccard_components(frame(spark, texts), 3, 90).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(texts, 3, 90)
+
+
+def test_sets_with_a_common_passage_only_are_not_cut_and_compared(spark, monkeypatch):
+    draw = random.Random(8)
+    passage = [f"p{i}" for i in range(60)]
+    # Made-up texts: half of each is the same passage.
+    rows = {i: " ".join(passage + [f"w{draw.randrange(10**6)}" for _ in range(60)]) for i in range(60)}
+    compared = []
+
+    def keep(df, name):
+        kept = tables.keep(df, name)
+        if "parts" in kept.columns or "part" in kept.columns:
+            compared.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(ngram_join, "keep", keep)
+    found = ngram_join.jaccard_components(frame(spark, rows), 5, 80).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    # Sketches let a few pass.
+    assert compared and sum(compared) < 10
+
+
+def test_sketches_differ_by_no_more_than_the_sets():
+    draw = np.random.default_rng(3)
+    for n in (0, 1, 30, 700, 9000):
+        base = draw.integers(0, 2**63, n, dtype=np.uint64)
+        for changes in (0, 1, n // 10, n):
+            other = np.concatenate([base[changes:], draw.integers(0, 2**63, 2 * changes, dtype=np.uint64)])
+            differ = ngram_join.sketch_differences([ngram_join.sketch(base)], [ngram_join.sketch(other)])[0]
+            assert differ <= len(np.setxor1d(base, other))
+
+
 def test_first_of_group_keeps_columns_and_one_copy(spark):
     docs = frame(spark, {4: "a b c d e f", 2: "a b c d e f", 9: "g h", 7: None, None: "a b c d e f"})
     kept = ngram_join.first_of_group(docs)
