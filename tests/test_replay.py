@@ -102,3 +102,28 @@ def test_batch_dates_are_read_once_for_the_whole_replay(spark):
     assert out.load_log.count() == n
     assert out.facts.count() > 0
     assert parsed.value == n
+
+
+def test_lines_stay_in_place_when_keys_are_few(spark):
+    def steps(df):
+        found, todo = [], [df._jdf.queryExecution().executedPlan()]
+        while todo:
+            node = todo.pop()
+            found.append(node.nodeName())
+            todo += [node.children().apply(i) for i in range(node.children().size())]
+        return found
+
+    out = _run(golden.feeds(spark))
+    # Without these settings Spark's own guess of a tiny table's size would decide.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for lines in (out.facts, out.orphans):
+            found = steps(lines.select("*"))
+            assert "BroadcastHashJoin" in found
+            assert "SortMergeJoin" not in found
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
