@@ -61,3 +61,12 @@ def test_batch_date_and_load_time(spark):
     got = df.select(X.batch_date("f").alias("b"), X.load_timestamp(X.batch_date("f")).alias("t")).collect()
     assert got[0].b == dt.date(2022, 3, 14) and got[0].t == dt.datetime(2022, 3, 15, 2, 0)
     assert got[1].t == dt.datetime(2022, 1, 1, 2, 0)
+
+
+def test_accepted_numbers(spark):
+    money = {"12.50": True, "12.5": True, "+7": True, "-0.10": True, "007.10": True, " 12.50": False, "12.505": False, "1e2": False,
+             "12.": False, "12345678901": False, "": False, "1234567890.12": True}
+    whole = {"5": True, "+5": True, "-5": True, "05": True, " 5": False, "5.0": False, "2147483648": False, "": False}
+    for texts, rule in ((money, X.valid_money), (whole, X.valid_quantity)):
+        rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", rule("t").alias("ok")).collect()
+        assert {r.t: r.ok for r in rows} == texts
