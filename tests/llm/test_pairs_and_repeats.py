@@ -125,3 +125,12 @@ def test_passages_of_earlier_documents_are_removed(spark, texts):
     found = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in substring_dedup.without_repeats(frame(spark, texts)).collect()}
     assert sum(n for _, n, _ in expected.values()) > 500
     assert found == expected
+
+
+def test_sets_that_share_only_late_ngrams_are_no_candidates(spark):
+    # Sets of 100 n-grams that are similar by four fifths share 89, so their first common one has at most 11 before it.
+    shared = spark.createDataFrame([(7, 1, 3, 1), (7, 2, 11, 1), (7, 3, 12, 1), (7, 4, 19, 1)], "shingle long, set_a long, place int, leader long")
+    sets = spark.createDataFrame([(i, i, 100) for i in range(1, 5)], "set_a long, doc_id long, n_shingles long")
+    joined = spark.createDataFrame([], "node long, component long")
+    pairs = ngram_join._unjoined_pairs(shared, sets, joined, 80).collect()
+    assert {frozenset((p.a, p.b)) for p in pairs} == {frozenset((1, 2))}
